@@ -8,10 +8,37 @@ declared type on entry instead of leaking into joins and keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "STRING": StringType(),
+    "INT": IntegerType(),
+    "BIGINT": LongType(),
+    "BOOLEAN": BooleanType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def _columns(spec: str) -> StructType:
+    """A nullable schema from ``"name TYPE, name TYPE"`` (importable without a session)."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 # One row per member per programme term, as exported from the CRM.
-MEMBER_TERMS = StructType.fromDDL(
+MEMBER_TERMS = _columns(
     "contact_id STRING, lab_term STRING, team_member_created DATE, term_venture_stage STRING, "
     "first_name STRING, last_name STRING, preferred_email STRING, sma_registration_email STRING, "
     "permanent_email STRING, secondary_email STRING, team STRING, account_id STRING, "
@@ -22,7 +49,7 @@ MEMBER_TERMS = StructType.fromDDL(
 )
 
 # One row per booking of an expert office-hours slot, as exported by the booking tool.
-EXPERT_BOOKINGS_RAW = StructType.fromDDL(
+EXPERT_BOOKINGS_RAW = _columns(
     "id BIGINT, slot STRING, university_affiliation_from_expert_2_from_slot STRING, "
     "expert_type_from_expert_from_slot STRING, url STRING, unique_id STRING, "
     "full_name_from_expert_from_slot STRING, primary_vertical_from_expert_from_slot STRING, "
@@ -39,7 +66,7 @@ EXPERT_BOOKINGS_RAW = StructType.fromDDL(
 )
 
 # The cleaned expert booking table, one slice per academic year.
-EXPERT_BOOKINGS = StructType.fromDDL(
+EXPERT_BOOKINGS = _columns(
     "unique_id STRING, booker STRING, booker_email STRING, booker_home_affiliation STRING, "
     "booker_school STRING, booker_grad_year INT, startup STRING, startup_description STRING, "
     "question STRING, expert STRING, expert_vertical STRING, expert_school STRING, "
@@ -48,22 +75,22 @@ EXPERT_BOOKINGS = StructType.fromDDL(
 )
 
 # Bookings in the general scheduling tool.
-SCHEDULER_BOOKINGS = StructType.fromDDL(
+SCHEDULER_BOOKINGS = _columns(
     "id STRING, booker STRING, booker_email STRING, created_at TIMESTAMP_NTZ, "
     "starting_at TIMESTAMP_NTZ"
 )
 
 # Registrations for programme events.
-EVENT_ATTENDEES = StructType.fromDDL(
+EVENT_ATTENDEES = _columns(
     "event_id STRING, attendee_id STRING, first STRING, last STRING, email STRING, "
     "created_at TIMESTAMP_NTZ"
 )
 
 # The programme's event calendar.
-CALENDAR_EVENTS = StructType.fromDDL("id STRING, name STRING, starts_at TIMESTAMP_NTZ")
+CALENDAR_EVENTS = _columns("id STRING, name STRING, starts_at TIMESTAMP_NTZ")
 
 # One row per member; key contact_id.
-MEMBER_DIM = StructType.fromDDL(
+MEMBER_DIM = _columns(
     "contact_id STRING, first_name STRING, last_name STRING, full_name STRING, "
     "first_team STRING, last_team STRING, preferred_email_norm STRING, "
     "sma_registration_email_norm STRING, permanent_email_norm STRING, "
@@ -73,7 +100,7 @@ MEMBER_DIM = StructType.fromDDL(
 )
 
 # One row per activity fact; key event_key; student_id is NULL when no member matched.
-MEMBER_EVENTS = StructType.fromDDL(
+MEMBER_EVENTS = _columns(
     "event_key STRING, source_system STRING, source_record_id STRING, event_type STRING, "
     "booker_name STRING, booker_email_norm STRING, booked_at TIMESTAMP_NTZ, "
     "event_at TIMESTAMP_NTZ, student_id STRING"
