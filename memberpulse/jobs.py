@@ -26,11 +26,13 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_input(spark, source_dir, name)
 
 
-def _dim(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The member dimension built from ``member_terms`` (lazy, not published)."""
     return members.build_member_dim(_table(spark, source_dir, "member_terms"))
 
 
-def _refreshed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def refreshed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored booking table with the current academic year rebuilt from the export (lazy)."""
     return bookings.refreshed_expert_bookings(
         _table(spark, source_dir, "expert_bookings"), _table(spark, source_dir, "expert_bookings_raw"), AS_OF
     )
@@ -39,10 +41,10 @@ def _refreshed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 def _facts(spark: SparkSession, source_dir: str, dim: DataFrame | None = None) -> DataFrame:
     return activity.build_member_events(
         _table(spark, source_dir, "scheduler_bookings"),
-        _refreshed_bookings(spark, source_dir),
+        refreshed_bookings(spark, source_dir),
         _table(spark, source_dir, "event_attendees"),
         _table(spark, source_dir, "calendar_events"),
-        dim if dim is not None else _dim(spark, source_dir),
+        dim if dim is not None else member_dim(spark, source_dir),
     )
 
 
@@ -75,35 +77,35 @@ def member_term_path(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returning_members_by_first_term(spark: SparkSession, source_dir: str) -> DataFrame:
-    return members.returning_members_by_first_term(_dim(spark, source_dir))
+    return members.returning_members_by_first_term(member_dim(spark, source_dir))
 
 
 def venture_stage_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return members.venture_stage_transitions(_dim(spark, source_dir))
+    return members.venture_stage_transitions(member_dim(spark, source_dir))
 
 
 def members_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
-    return members.members_by_school(_dim(spark, source_dir), AcademicYear.containing(AS_OF))
+    return members.members_by_school(member_dim(spark, source_dir), AcademicYear.containing(AS_OF))
 
 
 def members_by_academic_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return members.members_by_academic_year(_table(spark, source_dir, "member_terms"), _dim(spark, source_dir))
+    return members.members_by_academic_year(_table(spark, source_dir, "member_terms"), member_dim(spark, source_dir))
 
 
 def email_owner_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _email_owner_lookup(_dim(spark, source_dir))
+    return _email_owner_lookup(member_dim(spark, source_dir))
 
 
 def shared_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _shared_member_emails(_dim(spark, source_dir))
+    return _shared_member_emails(member_dim(spark, source_dir))
 
 
 def duplicate_member_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.duplicate_member_clusters(_dim(spark, source_dir))
+    return reports.duplicate_member_clusters(member_dim(spark, source_dir))
 
 
 def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = _dim(spark, source_dir)
+    dim = member_dim(spark, source_dir)
     return members.superseded_member_emails(
         _table(spark, source_dir, "member_terms"), dim, _facts(spark, source_dir, dim)
     )
@@ -113,19 +115,19 @@ def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.total_members(_dim(spark, source_dir), AS_OF)
+    return kpis.total_members(member_dim(spark, source_dir), AS_OF)
 
 
 def members_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.members_by_term(_dim(spark, source_dir), AS_OF)
+    return kpis.members_by_term(member_dim(spark, source_dir), AS_OF)
 
 
 def new_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.new_members(_dim(spark, source_dir), AS_OF)
+    return kpis.new_members(member_dim(spark, source_dir), AS_OF)
 
 
 def cumulative_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.cumulative_members(_dim(spark, source_dir), AS_OF)
+    return kpis.cumulative_members(member_dim(spark, source_dir), AS_OF)
 
 
 # --- bookings -----------------------------------------------------------------
@@ -160,33 +162,33 @@ def raw_bookings_by_academic_year(spark: SparkSession, source_dir: str) -> DataF
 
 
 def expert_hours_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bookings.expert_hours_by_year(_refreshed_bookings(spark, source_dir))
+    return bookings.expert_hours_by_year(refreshed_bookings(spark, source_dir))
 
 
 def top_experts_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bookings.top_experts_per_year(_refreshed_bookings(spark, source_dir))
+    return bookings.top_experts_per_year(refreshed_bookings(spark, source_dir))
 
 
 def expert_bookings_by_vertical_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bookings.expert_bookings_by_vertical_month(_refreshed_bookings(spark, source_dir))
+    return bookings.expert_bookings_by_vertical_month(refreshed_bookings(spark, source_dir))
 
 
 # --- facts --------------------------------------------------------------------
 
 
 def scheduler_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.scheduler_events(_table(spark, source_dir, "scheduler_bookings"), _dim(spark, source_dir))
+    return activity.scheduler_events(_table(spark, source_dir, "scheduler_bookings"), member_dim(spark, source_dir))
 
 
 def expert_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.expert_events(_refreshed_bookings(spark, source_dir), _dim(spark, source_dir))
+    return activity.expert_events(refreshed_bookings(spark, source_dir), member_dim(spark, source_dir))
 
 
 def registration_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.registration_events(
         _table(spark, source_dir, "event_attendees"),
         _table(spark, source_dir, "calendar_events"),
-        _dim(spark, source_dir),
+        member_dim(spark, source_dir),
     )
 
 
@@ -206,7 +208,7 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All seven KPIs of the monthly dashboard as one long table."""
-    dim = _dim(spark, source_dir)
+    dim = member_dim(spark, source_dir)
     return pipeline.kpi_report_table(pipeline.kpi_report(dim, _facts(spark, source_dir, dim), AS_OF))
 
 
@@ -222,7 +224,7 @@ def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _with_facts(spark: SparkSession, source_dir: str):
-    dim = _dim(spark, source_dir)
+    dim = member_dim(spark, source_dir)
     return dim, _facts(spark, source_dir, dim)
 
 
@@ -298,7 +300,7 @@ def member_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_registration_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     attendees = _table(spark, source_dir, "event_attendees")
     calendar = _table(spark, source_dir, "calendar_events")
-    facts = activity.registration_events(attendees, calendar, _dim(spark, source_dir))
+    facts = activity.registration_events(attendees, calendar, member_dim(spark, source_dir))
     return reports.event_registration_counts(calendar, attendees, facts)
 
 

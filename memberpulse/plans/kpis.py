@@ -340,3 +340,26 @@ def most_active_members(facts: DataFrame, dim: DataFrame, as_of, top: int = 20)
         facts=facts,
         dim=dim,
     )
+
+
+def sliding_active_members(facts: DataFrame, dim: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """For every day d, population members with a fact in ``[d 00:00, d + days 00:00)``.
+
+    Only windows holding at least one such fact appear. Each distinct
+    (member, active day) opens ``days`` windows -- a fixed fan-out -- which
+    are then counted per window start.
+    """
+    return sql(
+        dim.sparkSession,
+        f"""
+        SELECT window_start, CAST(count(DISTINCT student_id) AS BIGINT) AS active_members FROM (
+          SELECT student_id, explode(sequence(date_sub(day, {int(days) - 1}), day)) AS window_start
+          FROM (
+            SELECT DISTINCT student_id, CAST(event_at AS DATE) AS day
+            FROM ({population_facts_sql('event_at IS NOT NULL')})
+          )
+        ) GROUP BY window_start
+        """,
+        facts=facts,
+        dim=dim,
+    )

@@ -23,7 +23,7 @@ from memberpulse.functions.academic import AcademicYear, parse_as_of
 from memberpulse.operators.query import sql
 from memberpulse.operators.validation import require_valid
 from memberpulse.plans import activity, bookings, kpis, members
-from memberpulse.schemas import EXPERT_BOOKINGS, MEMBER_DIM, MEMBER_EVENTS
+from memberpulse.schemas import EXPERT_BOOKINGS, MEMBER_DIM, MEMBER_DIM_CHANGES, MEMBER_EVENTS
 from memberpulse.sources.tables import (
     read_input,
     read_published,
@@ -106,15 +106,42 @@ def backfill_expert_bookings(spark: SparkSession, source_dir: str, warehouse: Wa
     replace_slices(staged, warehouse.expert_bookings, "academic_year", sorted(labels))
 
 
+def _staged_dim(spark: SparkSession, dim: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    staged = read_published(spark, stage(dim, warehouse.staging, name), MEMBER_DIM)
+    require_valid(staged, "member_dim", "contact_id", ["contact_id"])
+    return staged
+
+
+def publish_member_dim(spark: SparkSession, dim: DataFrame, warehouse: Warehouse) -> None:
+    """Validate ``dim`` (unique, non-NULL ``contact_id``) and overwrite the published dimension."""
+    replace_table(_staged_dim(spark, dim, warehouse, "member_dim"), warehouse.member_dim)
+
+
 def refresh_member_dim(
     spark: SparkSession, source_dir: str, warehouse: Warehouse, strict: bool = False
 ) -> None:
     """Rebuild and overwrite the whole member dimension after validating its key."""
     terms = read_input(spark, source_dir, "member_terms")
-    staged_path = stage(members.build_member_dim(terms, strict), warehouse.staging, "member_dim")
-    staged = read_published(spark, staged_path, MEMBER_DIM)
-    require_valid(staged, "member_dim", "contact_id", ["contact_id"])
-    replace_table(staged, warehouse.member_dim)
+    publish_member_dim(spark, members.build_member_dim(terms, strict), warehouse)
+
+
+def merge_member_dim(spark: SparkSession, new: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge ``new`` into the published dimension through a change set, and return the change set.
+
+    Only inserted, deleted and updated members differ between the published
+    copy and the merged one; the merge is validated before it replaces the
+    published copy.
+    """
+    published = published_member_dim(spark, warehouse)
+    incoming = _staged_dim(spark, new, warehouse, "member_dim_new")
+    changes = read_published(
+        spark,
+        stage(members.member_dim_changes(published, incoming), warehouse.staging, "member_dim_changes"),
+        MEMBER_DIM_CHANGES,
+    )
+    merged = _staged_dim(spark, members.apply_dim_changes(published, incoming, changes), warehouse, "member_dim")
+    replace_table(merged, warehouse.member_dim)
+    return changes
 
 
 def refresh_member_events(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     IntegerType,
@@ -29,7 +30,7 @@ _TYPES = {
 }
 
 
-def _columns(spec: str) -> StructType:
+def columns(spec: str) -> StructType:
     """A nullable schema from ``"name TYPE, name TYPE"`` (importable without a session)."""
     fields = []
     for item in spec.split(","):
@@ -38,7 +39,7 @@ def _columns(spec: str) -> StructType:
     return StructType(fields)
 
 # One row per member per programme term, as exported from the CRM.
-MEMBER_TERMS = _columns(
+MEMBER_TERMS = columns(
     "contact_id STRING, lab_term STRING, team_member_created DATE, term_venture_stage STRING, "
     "first_name STRING, last_name STRING, preferred_email STRING, sma_registration_email STRING, "
     "permanent_email STRING, secondary_email STRING, team STRING, account_id STRING, "
@@ -49,7 +50,7 @@ MEMBER_TERMS = _columns(
 )
 
 # One row per booking of an expert office-hours slot, as exported by the booking tool.
-EXPERT_BOOKINGS_RAW = _columns(
+EXPERT_BOOKINGS_RAW = columns(
     "id BIGINT, slot STRING, university_affiliation_from_expert_2_from_slot STRING, "
     "expert_type_from_expert_from_slot STRING, url STRING, unique_id STRING, "
     "full_name_from_expert_from_slot STRING, primary_vertical_from_expert_from_slot STRING, "
@@ -66,7 +67,7 @@ EXPERT_BOOKINGS_RAW = _columns(
 )
 
 # The cleaned expert booking table, one slice per academic year.
-EXPERT_BOOKINGS = _columns(
+EXPERT_BOOKINGS = columns(
     "unique_id STRING, booker STRING, booker_email STRING, booker_home_affiliation STRING, "
     "booker_school STRING, booker_grad_year INT, startup STRING, startup_description STRING, "
     "question STRING, expert STRING, expert_vertical STRING, expert_school STRING, "
@@ -75,22 +76,22 @@ EXPERT_BOOKINGS = _columns(
 )
 
 # Bookings in the general scheduling tool.
-SCHEDULER_BOOKINGS = _columns(
+SCHEDULER_BOOKINGS = columns(
     "id STRING, booker STRING, booker_email STRING, created_at TIMESTAMP_NTZ, "
     "starting_at TIMESTAMP_NTZ"
 )
 
 # Registrations for programme events.
-EVENT_ATTENDEES = _columns(
+EVENT_ATTENDEES = columns(
     "event_id STRING, attendee_id STRING, first STRING, last STRING, email STRING, "
     "created_at TIMESTAMP_NTZ"
 )
 
 # The programme's event calendar.
-CALENDAR_EVENTS = _columns("id STRING, name STRING, starts_at TIMESTAMP_NTZ")
+CALENDAR_EVENTS = columns("id STRING, name STRING, starts_at TIMESTAMP_NTZ")
 
 # One row per member; key contact_id.
-MEMBER_DIM = _columns(
+MEMBER_DIM = columns(
     "contact_id STRING, first_name STRING, last_name STRING, full_name STRING, "
     "first_team STRING, last_team STRING, preferred_email_norm STRING, "
     "sma_registration_email_norm STRING, permanent_email_norm STRING, "
@@ -100,12 +101,21 @@ MEMBER_DIM = _columns(
 )
 
 # One row per activity fact; key event_key; student_id is NULL when no member matched.
-MEMBER_EVENTS = _columns(
+MEMBER_EVENTS = columns(
     "event_key STRING, source_system STRING, source_record_id STRING, event_type STRING, "
     "booker_name STRING, booker_email_norm STRING, booked_at TIMESTAMP_NTZ, "
     "event_at TIMESTAMP_NTZ, student_id STRING"
 )
 
+# One row per changed member between two dimension builds.
+MEMBER_DIM_CHANGES = StructType(
+    [
+        StructField("contact_id", StringType(), True),
+        StructField("change_kind", StringType(), True),
+        StructField("changed_columns", ArrayType(StringType(), True), True),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "member_terms": MEMBER_TERMS,
     "expert_bookings_raw": EXPERT_BOOKINGS_RAW,
