@@ -38,7 +38,8 @@ def refreshed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _facts(spark: SparkSession, source_dir: str, dim: DataFrame | None = None) -> DataFrame:
+def member_events(spark: SparkSession, source_dir: str, dim: DataFrame | None = None) -> DataFrame:
+    """The unified fact table built from the inputs at ``AS_OF`` (lazy, not published)."""
     return activity.build_member_events(
         _table(spark, source_dir, "scheduler_bookings"),
         refreshed_bookings(spark, source_dir),
@@ -107,7 +108,7 @@ def duplicate_member_clusters(spark: SparkSession, source_dir: str) -> DataFrame
 def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = member_dim(spark, source_dir)
     return members.superseded_member_emails(
-        _table(spark, source_dir, "member_terms"), dim, _facts(spark, source_dir, dim)
+        _table(spark, source_dir, "member_terms"), dim, member_events(spark, source_dir, dim)
     )
 
 
@@ -209,7 +210,7 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All seven KPIs of the monthly dashboard as one long table."""
     dim = member_dim(spark, source_dir)
-    return pipeline.kpi_report_table(pipeline.kpi_report(dim, _facts(spark, source_dir, dim), AS_OF))
+    return pipeline.kpi_report_table(pipeline.kpi_report(dim, member_events(spark, source_dir, dim), AS_OF))
 
 
 def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,77 +224,77 @@ def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- activity KPIs and reports ----------------------------------------------------
 
 
-def _with_facts(spark: SparkSession, source_dir: str):
+def _withmember_events(spark: SparkSession, source_dir: str):
     dim = member_dim(spark, source_dir)
-    return dim, _facts(spark, source_dir, dim)
+    return dim, member_events(spark, source_dir, dim)
 
 
 def monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.monthly_active_members(facts, dim, AS_OF)
 
 
 def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.approx_monthly_active_members(facts, dim, AS_OF)
 
 
 def monthly_active_members_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.monthly_active_members_by_source(facts, dim, AS_OF)
 
 
 def weekly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.weekly_active_members(facts, dim, AS_OF)
 
 
 def trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.trailing_active_members(facts, dim, AS_OF)
 
 
 def daily_trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.daily_trailing_active_members(spark, facts, dim, AS_OF)
 
 
 def activation_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF)
 
 
 def activation_by_join_month_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF, current_only=False)
 
 
 def member_activation(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.member_activation(dim, facts, AS_OF)
 
 
 def yearly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.yearly_active_members(facts, dim, AS_OF)
 
 
 def most_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return kpis.most_active_members(facts, dim, AS_OF)
 
 
 def match_rate_by_source_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.match_rate_by_source_month(_facts(spark, source_dir))
+    return reports.match_rate_by_source_month(member_events(spark, source_dir))
 
 
 def member_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return reports.member_activity_summary(dim, facts)
 
 
 def member_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _with_facts(spark, source_dir)
+    dim, facts = _withmember_events(spark, source_dir)
     return reports.member_first_touch(dim, facts)
 
 
@@ -305,19 +306,19 @@ def event_registration_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def unmatched_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.unmatched_feed_emails(_facts(spark, source_dir))
+    return reports.unmatched_feed_emails(member_events(spark, source_dir))
 
 
 def bookings_after_start(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bookings_after_start(_facts(spark, source_dir))
+    return reports.bookings_after_start(member_events(spark, source_dir))
 
 
 def booking_lead_time_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.booking_lead_time_by_source(_facts(spark, source_dir))
+    return reports.booking_lead_time_by_source(member_events(spark, source_dir))
 
 
 def booking_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.booking_lead_time_quantiles(_facts(spark, source_dir))
+    return reports.booking_lead_time_quantiles(member_events(spark, source_dir))
 
 
 def orphan_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,7 +327,8 @@ def orphan_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every normalised, non-NULL email of the three raw feeds, with its source (lazy)."""
     return reports.feed_emails(
         _table(spark, source_dir, "scheduler_bookings"),
         _table(spark, source_dir, "expert_bookings_raw"),
@@ -335,8 +337,8 @@ def _feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_distinct_feed_emails(_feed_emails(spark, source_dir))
+    return reports.approx_distinct_feed_emails(feed_emails(spark, source_dir))
 
 
 def approx_top_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_top_feed_emails(_feed_emails(spark, source_dir))
+    return reports.approx_top_feed_emails(feed_emails(spark, source_dir))

@@ -122,6 +122,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -138,6 +140,8 @@ def write_export(df: DataFrame, path: str) -> None:
         .option("nullValue", "\\N")
         .option("emptyValue", '""')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
