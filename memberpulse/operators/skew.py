@@ -1,0 +1,29 @@
+"""Salting for joins against a lookup that is unique per key.
+
+The large side of such a join can hold one key for a big share of its rows
+(a blank email, the showcase event, a shared inbox's owner). Hash
+partitioning on the key alone sends all of them to one task. Salting adds a
+second join key: each large-side row gets a salt in ``[0, SALTS)`` computed
+from its own content -- deterministic, so a retried task recomputes the same
+salt -- and every lookup row is replicated once per salt value. A hot key is
+then spread over ``SALTS`` tasks, while each row still meets exactly its own
+lookup row. The lookup is the small side, so replicating it is cheap; AQE
+still broadcasts it when its measured size allows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+# Number of salt values a hot key is spread over.
+SALTS = 16
+
+
+def salt(columns: Sequence[str], salts: int = SALTS) -> str:
+    """A deterministic salt in ``[0, salts)`` from a row's own columns."""
+    return f"pmod(hash({', '.join(columns)}), {int(salts)})"
+
+
+def replicated(select: str, salts: int = SALTS, name: str = "salt") -> str:
+    """``select`` (a full SELECT statement) with each row repeated once per salt value."""
+    return f"SELECT r.*, s AS {name} FROM ({select}) r LATERAL VIEW explode(sequence(0, {int(salts) - 1})) t AS s"

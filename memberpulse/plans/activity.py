@@ -23,6 +23,7 @@ from memberpulse.functions.cleaning import normalize_email
 from memberpulse.operators.identity import NO_MATCH_RANK, owners_sql
 from memberpulse.operators.query import sql
 from memberpulse.operators.ranking import first_row
+from memberpulse.operators.skew import replicated, salt
 from memberpulse.schemas import MEMBER_EVENTS
 
 FACT_COLUMNS = tuple(f.name for f in MEMBER_EVENTS.fields)
@@ -32,6 +33,9 @@ SCHEDULER = ("oncehub", "booking")
 EXPERT = ("airtable", "expert_booking")
 REGISTRATION = ("eventbrite", "event_registration")
 
+# Columns a candidate's join salt is computed from (never the join key alone).
+CANDIDATE_SALT_COLUMNS = ("c.key_a", "c.key_b", "c.booked_at", "c.event_at")
+
 # Order that picks a source key's fact among its candidates.
 CANDIDATE_ORDER = ("match_rank", "student_id", "event_at", "booked_at", "booker_email_norm", "booker_name")
 
@@ -65,14 +69,18 @@ def registration_candidates_sql() -> str:
     """Registrations paired with every calendar listing of their event.
 
     An inner equi-join on the event id: registrations of unknown events drop
-    out. The calendar holds one row per event (a few per rescheduled event);
-    AQE broadcasts it when its measured size allows and otherwise splits the
-    showcase event's hot key across tasks.
+    out. The calendar (one row per event, a few per rescheduled event) is
+    replicated per salt value so the showcase event's registrations spread
+    over several tasks; AQE broadcasts it when its measured size allows.
     """
     return _conformed_sql(
         REGISTRATION, "{attendees} a", "a.event_id", "a.attendee_id",
         "concat(a.event_id, ':', a.attendee_id)", "concat(a.first, ' ', a.last)", "a.email",
-        "a.created_at", "c.starts_at", joins="JOIN {calendar} c ON a.event_id = c.id",
+        "a.created_at", "c.starts_at",
+        joins=(
+            f"JOIN ({replicated('SELECT id, starts_at FROM {calendar}')}) c "
+            f"ON a.event_id = c.id AND {salt(('a.attendee_id', 'a.created_at'))} = c.salt"
+        ),
     )
 
 
@@ -82,10 +90,11 @@ def _facts_sql(candidates: str, match_blank: bool = True) -> str:
     cols = ", ".join(f"best.row.{c} AS {c}" for c in FACT_COLUMNS)
     return f"""
         WITH candidates AS ({candidates}),
-        owners AS ({owners_sql(match_blank=match_blank)}),
+        owners AS ({replicated(owners_sql(match_blank=match_blank))}),
         matched AS (
           SELECT c.*, o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
-          FROM candidates c LEFT JOIN owners o ON c.booker_email_norm = o.email
+          FROM candidates c LEFT JOIN owners o
+            ON c.booker_email_norm = o.email AND {salt(CANDIDATE_SALT_COLUMNS)} = o.salt
         )
         SELECT {cols} FROM (
           SELECT source_system, key_a, key_b, {best} AS best

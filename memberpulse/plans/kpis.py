@@ -27,6 +27,7 @@ from memberpulse.functions.academic import (
 from memberpulse.functions.cleaning import month_start, plus_days, week_start
 from memberpulse.operators.query import sql
 from memberpulse.operators.ranking import running_total
+from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans.members import current_member_filter, in_population
 
 # Days after joining within which an activity counts as activation.
@@ -103,11 +104,17 @@ def cumulative_members(dim: DataFrame, as_of) -> DataFrame:
 
 
 def population_facts_sql(where: str = "true") -> str:
-    """Facts (``{facts}``) matching ``where`` whose member is in the population, no term condition."""
+    """Facts (``{facts}``) matching ``where`` whose member is in the population, no term condition.
+
+    A semi-join against the population, salted so a member holding a large
+    share of all facts is spread over several tasks.
+    """
+    population = replicated(f"SELECT contact_id FROM {{dim}} WHERE {in_population('school_1')}")
     return f"""
-        SELECT * FROM {{facts}} f
+        SELECT f.* FROM {{facts}} f
+        LEFT SEMI JOIN ({population}) p
+          ON f.student_id = p.contact_id AND {salt(('f.event_key',))} = p.salt
         WHERE ({where})
-          AND f.student_id IN (SELECT contact_id FROM {{dim}} WHERE {in_population('school_1')})
     """
 
 
@@ -246,7 +253,8 @@ def _activation_sql(as_of, days: int, current_only: bool) -> str:
         per_member AS (
           SELECT f.student_id, count(DISTINCT f.event_key) AS window_events,
                  min(f.event_at) AS first_event_at, max(f.event_at) AS last_event_at
-          FROM {{facts}} f JOIN members m ON f.student_id = m.contact_id
+          FROM {{facts}} f JOIN ({replicated('SELECT * FROM members')}) m
+            ON f.student_id = m.contact_id AND {salt(('f.event_key',))} = m.salt
           WHERE f.event_at BETWEEN CAST(m.join_date AS TIMESTAMP_NTZ) AND {plus_days('m.join_date', days)}
           GROUP BY f.student_id
         )

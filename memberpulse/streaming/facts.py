@@ -21,10 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from memberpulse.operators.identity import owners_sql
+from memberpulse.operators.identity import NO_MATCH_RANK, owners_sql
 from memberpulse.operators.query import sql
+from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans.activity import (
     CANDIDATE_ORDER,
+    CANDIDATE_SALT_COLUMNS,
     FACT_COLUMNS,
     registration_candidates_sql,
     scheduler_candidates_sql,
@@ -56,10 +58,11 @@ def member_event_updates(
     return sql(
         spark,
         f"""
-        WITH owners AS ({owners_sql()}),
+        WITH owners AS ({replicated(owners_sql())}),
         matched AS (
-          SELECT c.*, o.owner_id AS student_id, coalesce(o.owner_rank, 99) AS match_rank
-          FROM {{candidates}} c LEFT JOIN owners o ON c.booker_email_norm = o.email
+          SELECT c.*, o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
+          FROM {{candidates}} c LEFT JOIN owners o
+            ON c.booker_email_norm = o.email AND {salt(CANDIDATE_SALT_COLUMNS)} = o.salt
         )
         SELECT {cols} FROM (
           SELECT source_system, key_a, key_b, {first_row(CANDIDATE_ORDER, payload)} AS best
