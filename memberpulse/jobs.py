@@ -224,63 +224,63 @@ def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- activity KPIs and reports ----------------------------------------------------
 
 
-def _withmember_events(spark: SparkSession, source_dir: str):
+def _dim_and_facts(spark: SparkSession, source_dir: str):
     dim = member_dim(spark, source_dir)
     return dim, member_events(spark, source_dir, dim)
 
 
 def monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.monthly_active_members(facts, dim, AS_OF)
 
 
 def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.approx_monthly_active_members(facts, dim, AS_OF)
 
 
 def monthly_active_members_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.monthly_active_members_by_source(facts, dim, AS_OF)
 
 
 def weekly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.weekly_active_members(facts, dim, AS_OF)
 
 
 def trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.trailing_active_members(facts, dim, AS_OF)
 
 
 def daily_trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.daily_trailing_active_members(spark, facts, dim, AS_OF)
 
 
 def activation_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF)
 
 
 def activation_by_join_month_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF, current_only=False)
 
 
 def member_activation(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.member_activation(dim, facts, AS_OF)
 
 
 def yearly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.yearly_active_members(facts, dim, AS_OF)
 
 
 def most_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.most_active_members(facts, dim, AS_OF)
 
 
@@ -289,12 +289,12 @@ def match_rate_by_source_month(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def member_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return reports.member_activity_summary(dim, facts)
 
 
 def member_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, facts = _withmember_events(spark, source_dir)
+    dim, facts = _dim_and_facts(spark, source_dir)
     return reports.member_first_touch(dim, facts)
 
 
@@ -342,3 +342,9 @@ def approx_distinct_feed_emails(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_feed_emails(feed_emails(spark, source_dir))
+
+
+def name_based_member_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched facts linked to the single member carrying the booker's name."""
+    dim, facts = _dim_and_facts(spark, source_dir)
+    return reports.name_based_member_matching(dim, facts)

@@ -13,6 +13,7 @@ from memberpulse.functions.academic import academic_year_label
 from memberpulse.functions.cleaning import hours_between, month_start, normalize_email
 from memberpulse.operators.identity import offers_sql
 from memberpulse.operators.query import sql
+from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans import activity
 from memberpulse.sources.workspace import shared_root
 
@@ -340,3 +341,41 @@ def stale_member_links(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
         old=old_facts,
         new=new_facts,
     )
+
+
+def _name_key(expr: str) -> str:
+    """Case-, spacing- and order-insensitive form of a person's name (NULL when blank)."""
+    tokens = f"array_sort(split(trim(regexp_replace(lower({expr}), '\\\\s+', ' ')), ' '))"
+    return f"nullif(array_join({tokens}, ' '), '')"
+
+
+def name_based_member_matching(dim: DataFrame, facts: DataFrame) -> DataFrame:
+    """Unmatched facts linked to the one member whose name is the booker's name.
+
+    Names are compared ignoring case, extra spaces and word order; a name
+    held by several members links nobody, so every link is unambiguous. It is
+    an equi-join on the name key (salted, as a common booker name can be
+    hot), never a pairing of candidates.
+    """
+    names = f"""
+        SELECT name_key, min(contact_id) AS contact_id FROM (
+          SELECT contact_id, {_name_key('full_name')} AS name_key FROM {{dim}}
+        ) WHERE name_key IS NOT NULL
+        GROUP BY name_key HAVING count(DISTINCT contact_id) = 1
+    """
+    return sql(
+        dim.sparkSession,
+        f"""
+        WITH unmatched AS (
+          SELECT event_key, source_system, booker_name, booker_email_norm, event_at,
+                 {_name_key('booker_name')} AS name_key
+          FROM {{facts}} WHERE student_id IS NULL
+        )
+        SELECT u.event_key, u.source_system, u.booker_name, u.booker_email_norm, u.event_at,
+               n.contact_id AS matched_contact_id
+        FROM unmatched u JOIN ({replicated(names)}) n
+          ON u.name_key = n.name_key AND {salt(('u.event_key',))} = n.salt
+        """,
+        dim=dim,
+        facts=facts,
+    )

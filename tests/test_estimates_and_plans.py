@@ -110,3 +110,28 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     df = jobs.total_members(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "account_id" not in plan and "team_lead" not in plan
+
+
+def test_name_matching_equals_brute_force(spark, small_dir):
+    import re
+
+    def key(name):
+        if name is None:
+            return None
+        tokens = sorted(re.sub(r"[ \t\n\x0b\f\r]+", " ", name.lower()).strip(" ").split(" "))
+        joined = " ".join(tokens)
+        return joined or None
+
+    holders = defaultdict(set)
+    for r in jobs.member_dim(spark, small_dir).collect():
+        k = key(r.full_name)
+        if k:
+            holders[k].add(r.contact_id)
+    unique = {k: next(iter(v)) for k, v in holders.items() if len(v) == 1}
+    want = {}
+    for r in jobs.member_events(spark, small_dir).where("student_id IS NULL").collect():
+        k = key(r.booker_name)
+        if k in unique:
+            want[r.event_key] = unique[k]
+    got = {r.event_key: r.matched_contact_id for r in jobs.name_based_member_matching(spark, small_dir).collect()}
+    assert got == want and got
