@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from memberpulse.functions.academic import AcademicYear
 from memberpulse.operators.identity import email_owner_lookup as _email_owner_lookup
 from memberpulse.operators.identity import shared_member_emails as _shared_member_emails
-from memberpulse.plans import activity, bookings, kpis, members, pipeline, reports
+from memberpulse.plans import activity, bookings, kpis, likelihood, members, pipeline, reports
 from memberpulse.sources.tables import read_input
 from memberpulse.sources.workspace import fresh_dir
 
@@ -348,3 +348,9 @@ def name_based_member_matching(spark: SparkSession, source_dir: str) -> DataFram
     """Unmatched facts linked to the single member carrying the booker's name."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return reports.name_based_member_matching(dim, facts)
+
+
+def activation_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This year's new members scored by their likelihood of activating within 30 days."""
+    dim, facts = _dim_and_facts(spark, source_dir)
+    return likelihood.activation_likelihood(dim, facts, AS_OF)

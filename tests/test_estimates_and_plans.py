@@ -135,3 +135,22 @@ def test_name_matching_equals_brute_force(spark, small_dir):
             want[r.event_key] = unique[k]
     got = {r.event_key: r.matched_contact_id for r in jobs.name_based_member_matching(spark, small_dir).collect()}
     assert got == want and got
+
+
+def test_activation_model_beats_the_base_rate_on_held_out_members(spark):
+    from memberpulse.plans import likelihood
+    from tests.conftest import data_dir
+
+    source = data_dir("sf0.1")
+    dim = jobs.member_dim(spark, source)
+    facts = jobs.member_events(spark, source, dim)
+    (row,) = likelihood.held_out_brier(dim, facts, jobs.AS_OF, "2024-09-01").collect()
+    assert row.members > 1000
+    assert row.model_brier < row.prior_brier
+
+
+def test_activation_scores_cover_this_years_new_members(spark, small_dir):
+    scores = jobs.activation_likelihood_model(spark, small_dir).collect()
+    assert len(scores) == jobs.new_members(spark, small_dir).collect()[0][0]
+    assert all(0.0 < r.score < 1.0 for r in scores)
+    assert all((r.activated is None) == (not r.matured) for r in scores)
