@@ -10,14 +10,9 @@ import argparse
 import datetime as dt
 import sys
 
-from pyspark.sql import SparkSession
-
 from memberpulse import jobs
 from memberpulse.plans import pipeline
-
-
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("memberpulse").getOrCreate()
+from memberpulse.session import build_session, cluster_conf
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -35,9 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("name")
     job.add_argument("--sources", required=True)
     job.add_argument("--rows", type=int, default=50)
+    for p in (refresh, job):
+        p.add_argument("--executors", type=int, default=None, help="size settings for this many executors")
 
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = build_session(conf=cluster_conf(args.executors) if args.executors else None)
     if args.command == "refresh":
         warehouse = pipeline.Warehouse(args.warehouse)
         if args.init:

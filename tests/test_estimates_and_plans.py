@@ -154,3 +154,9 @@ def test_activation_scores_cover_this_years_new_members(spark, small_dir):
     assert len(scores) == jobs.new_members(spark, small_dir).collect()[0][0]
     assert all(0.0 < r.score < 1.0 for r in scores)
     assert all((r.activated is None) == (not r.matured) for r in scores)
+
+
+def test_academic_year_bounds_reach_the_scan(spark, small_dir):
+    df = jobs.clean_expert_bookings(spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(start_local_from_slot" in plan and "LessThan(start_local_from_slot" in plan
