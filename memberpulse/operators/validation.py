@@ -32,30 +32,31 @@ def key_violations(df: DataFrame, key: str, required: Sequence[str] = ()) -> Dat
 
     Columns: ``rule`` (``duplicate_key``, ``null_key`` or ``null_<column>``),
     ``key`` and ``rows`` (how many rows break it). An empty result means the
-    table is valid.
+    table is valid. One aggregation over the key and required columns.
     """
     required = [c for c in required if c != key]
     null_counts = "".join(
         f", sum(CAST(`{c}` IS NULL AS BIGINT)) AS `null_{c}`" for c in required
     )
-    checks = [
-        "SELECT 'duplicate_key' AS rule, CAST(k AS STRING) AS key, n AS rows FROM per_key "
-        "WHERE k IS NOT NULL AND n > 1",
-        "SELECT 'null_key' AS rule, CAST(NULL AS STRING) AS key, n AS rows FROM per_key WHERE k IS NULL",
-    ]
-    checks += [
-        f"SELECT 'null_{c}' AS rule, CAST(k AS STRING) AS key, `null_{c}` AS rows FROM per_key "
-        f"WHERE `null_{c}` > 0"
-        for c in required
+
+    def rule(condition: str, name: str, key_expr: str, rows: str) -> str:
+        return (
+            f"CASE WHEN {condition} THEN named_struct('rule', '{name}', 'key', {key_expr}, "
+            f"'rows', CAST({rows} AS BIGINT)) END"
+        )
+
+    rules = [
+        rule("k IS NOT NULL AND n > 1", "duplicate_key", "CAST(k AS STRING)", "n"),
+        rule("k IS NULL", "null_key", "CAST(NULL AS STRING)", "n"),
+        *[rule(f"`null_{c}` > 0", f"null_{c}", "CAST(k AS STRING)", f"`null_{c}`") for c in required],
     ]
-    union = "\nUNION ALL\n".join(checks)
     return sql(
         df.sparkSession,
         f"""
-        WITH per_key AS (
-          SELECT `{key}` AS k, count(1) AS n{null_counts} FROM {{table}} GROUP BY `{key}`
+        SELECT v.rule, v.key, v.rows FROM (
+          SELECT explode(filter(array({', '.join(rules)}), x -> x IS NOT NULL)) AS v
+          FROM (SELECT `{key}` AS k, count(1) AS n{null_counts} FROM {{table}} GROUP BY `{key}`)
         )
-        {union}
         """,
         table=df,
     )

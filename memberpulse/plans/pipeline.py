@@ -30,6 +30,7 @@ from memberpulse.sources.tables import (
     replace_slices,
     replace_table,
     stage,
+    staged_slices,
     write_table,
 )
 
@@ -89,7 +90,9 @@ def refresh_expert_bookings(spark: SparkSession, source_dir: str, warehouse: War
     """Replace the academic year of ``as_of`` in the published booking table."""
     raw = read_input(spark, source_dir, "expert_bookings_raw")
     label = AcademicYear.containing(as_of).label
-    staged_path = stage(bookings.clean_expert_bookings(raw, as_of), warehouse.staging, "expert_bookings")
+    staged_path = stage(
+        bookings.clean_expert_bookings(raw, as_of), warehouse.staging, "expert_bookings", "academic_year"
+    )
     staged = read_published(spark, staged_path, EXPERT_BOOKINGS)
     replace_slices(staged, warehouse.expert_bookings, "academic_year", [label])
 
@@ -101,9 +104,9 @@ def backfill_expert_bookings(spark: SparkSession, source_dir: str, warehouse: Wa
         bookings.clean_all_expert_bookings(raw), warehouse.staging, "expert_bookings", "academic_year"
     )
     staged = read_published(spark, staged_path, EXPERT_BOOKINGS)
-    # The distinct year labels: one per academic year, a few dozen at most.
-    labels = [r.academic_year for r in staged.select("academic_year").distinct().collect()]
-    replace_slices(staged, warehouse.expert_bookings, "academic_year", sorted(labels))
+    # The year labels the staged files hold: one per academic year, a few dozen at most.
+    labels = sorted(v for v in staged_slices(staged, "academic_year") if v is not None)
+    replace_slices(staged, warehouse.expert_bookings, "academic_year", labels)
 
 
 def _staged_dim(spark: SparkSession, dim: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ overwrites the published location from the staged files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -70,24 +71,53 @@ def replace_table(staged: DataFrame, path: str) -> None:
     write_table(staged, path)
 
 
+def unescape_partition_value(text: str) -> str | None:
+    if text == NULL_PARTITION:
+        return None
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def staged_slices(staged: DataFrame, column: str) -> set[str | None]:
+    """Values of ``column`` present in a staged table partitioned on it, from its file listing."""
+    marker = f"/{column}="
+    values = set()
+    for path in staged.inputFiles():
+        if marker in path:
+            values.add(unescape_partition_value(path.split(marker, 1)[1].split("/", 1)[0]))
+    return values
+
+
 def replace_slices(
     staged: DataFrame, path: str, column: str, values: Iterable[str]
 ) -> None:
     """Replace the slices ``column = value`` of the partitioned table at ``path``.
 
-    Each listed slice is overwritten statically, from the staged rows that
-    carry its value, so a slice with no new rows ends up empty rather than
-    stale. Slices not listed are never touched. ``staged`` must already be
-    materialised (written and validated), so a failure here cannot come from
-    the data, only from storage; re-running the publish repairs it.
+    ``staged`` is a validated staged table partitioned on ``column``. All
+    listed slices that have staged rows are rewritten by one write with
+    dynamic partition overwrite; listed slices without staged rows are
+    overwritten with no rows, so they end up empty rather than stale. Slices
+    not listed are never touched. A failure here can only come from storage,
+    not from the data; re-running the publish repairs it.
     """
-    data_cols = [c for c in staged.columns if c != column]
-    for value in values:
-        cols = ", ".join(f"`{c}`" for c in data_cols)
+    values = list(values)
+    present = staged_slices(staged, column)
+    keep = [v for v in values if v in present]
+    if keep:
+        wanted = ", ".join(sql_string(v) for v in keep)
         rows = staged.sparkSession.sql(
-            f"SELECT {cols} FROM {{staged}} WHERE `{column}` = {sql_string(value)}", staged=staged
+            f"SELECT * FROM {{staged}} WHERE `{column}` IN ({wanted})", staged=staged
+        )
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
         )
-        rows.write.mode("overwrite").parquet(partition_path(path, column, value))
+    data_cols = ", ".join(f"`{c}`" for c in staged.columns if c != column)
+    empty = staged.sparkSession.sql(f"SELECT {data_cols} FROM {{staged}} WHERE false", staged=staged)
+    for value in values:
+        if value not in present:
+            empty.write.mode("overwrite").parquet(partition_path(path, column, value))
 
 
 def stage(df: DataFrame, staging_root: str, name: str, partition_by: str | None = None) -> str:

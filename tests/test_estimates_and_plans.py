@@ -156,7 +156,7 @@ def test_activation_scores_cover_this_years_new_members(spark, small_dir):
     assert all((r.activated is None) == (not r.matured) for r in scores)
 
 
-def test_academic_year_bounds_reach_the_scan(spark, small_dir):
-    df = jobs.clean_expert_bookings(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+def test_academic_year_bounds_reach_the_scan(spark, small_dir, capsys):
+    jobs.clean_expert_bookings(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(start_local_from_slot" in plan and "LessThan(start_local_from_slot" in plan
