@@ -99,17 +99,18 @@ PLAN_JOBS = (
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
-def test_plans_have_no_nested_loops_products_or_python(spark, small_dir, name):
-    df = getattr(jobs, name)(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+def test_plans_have_no_nested_loops_products_or_python(spark, small_dir, name, capsys):
+    getattr(jobs, name)(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan
     for forbidden in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan, f"{name} plans a {forbidden}"
 
 
-def test_scans_read_only_needed_columns(spark, small_dir):
-    df = jobs.total_members(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "account_id" not in plan and "team_lead" not in plan
+def test_scans_read_only_needed_columns(spark, small_dir, capsys):
+    jobs.total_members(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema" in plan and "account_id" not in plan and "team_lead" not in plan
 
 
 def test_name_matching_equals_brute_force(spark, small_dir):
