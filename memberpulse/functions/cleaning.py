@@ -74,8 +74,3 @@ def hours_between(earlier: str, later: str) -> str:
 def plus_days(ts: str, days: int) -> str:
     """``ts + days`` as a zoneless timestamp (a date is read as its midnight)."""
     return f"(CAST({ts} AS TIMESTAMP_NTZ) + INTERVAL '{int(days)}' DAY)"
-
-
-def epoch_micros(ts: str) -> str:
-    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp (for descending sorts)."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {ts})"

@@ -7,7 +7,6 @@ declared type on entry instead of leaking into joins and keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -131,12 +130,3 @@ def select_list(schema: StructType) -> str:
     return ", ".join(
         f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields
     )
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in declared order, cast to the declared types.
-
-    Casting a column to the type it already has is a no-op that Catalyst
-    removes; unused columns are pruned before the scan.
-    """
-    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
