@@ -74,7 +74,9 @@ def member_event_updates(
     )
 
 
-def _write_batch(sink: str):
+def batch_writer(sink: str):
+    """A ``foreachBatch`` function writing batch ``n`` to ``<sink>/batch_id=n``, replacing any earlier attempt."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
@@ -96,7 +98,7 @@ def start_update_stream(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(sink))
+        .foreachBatch(batch_writer(sink))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
