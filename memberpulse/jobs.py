@@ -66,46 +66,57 @@ def build_member_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_member_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM rows the dimension skips (no contact, no season, unreadable year), so the export can be fixed."""
     return members.rejected_member_terms(_table(spark, source_dir, "member_terms"))
 
 
 def term_enrollment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct members per programme term, spelling variants of a term merged."""
     return members.term_enrollment_counts(_table(spark, source_dir, "member_terms"))
 
 
 def member_term_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's terms in calendar order and how many terms they skipped in between."""
     return members.member_term_path(_table(spark, source_dir, "member_terms"))
 
 
 def returning_members_by_first_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entry term: members, and how many enrolled again in a later term."""
     return members.returning_members_by_first_term(member_dim(spark, source_dir))
 
 
 def venture_stage_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members per (first-term venture stage, latest-term venture stage)."""
     return members.venture_stage_transitions(member_dim(spark, source_dir))
 
 
 def members_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This academic year's members per school, as stored."""
     return members.members_by_school(member_dim(spark, source_dir), AcademicYear.containing(AS_OF))
 
 
 def members_by_academic_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population members enrolled in each academic year, and how many were new."""
     return members.members_by_academic_year(_table(spark, source_dir, "member_terms"), member_dim(spark, source_dir))
 
 
 def email_owner_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which member each member email resolves to, by field priority, and how many hold it."""
     return _email_owner_lookup(member_dim(spark, source_dir))
 
 
 def shared_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails held by two or more members, which make matching ambiguous."""
     return _shared_member_emails(member_dim(spark, source_dir))
 
 
 def duplicate_member_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members linked through shared emails, grouped into connected clusters."""
     return reports.duplicate_member_clusters(member_dim(spark, source_dir))
 
 
 def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails members used in earlier terms but no longer carry, and feed activity still using them."""
     dim = member_dim(spark, source_dir)
     return members.superseded_member_emails(
         _table(spark, source_dir, "member_terms"), dim, member_events(spark, source_dir, dim)
@@ -116,18 +127,22 @@ def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members of the academic year (KPI)."""
     return kpis.total_members(member_dim(spark, source_dir), AS_OF)
 
 
 def members_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members by latest term (KPI, composition of the total)."""
     return kpis.members_by_term(member_dim(spark, source_dir), AS_OF)
 
 
 def new_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members whose first term is also in this academic year (KPI)."""
     return kpis.new_members(member_dim(spark, source_dir), AS_OF)
 
 
 def cumulative_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members by latest term with a running total (KPI)."""
     return kpis.cumulative_members(member_dim(spark, source_dir), AS_OF)
 
 
@@ -135,10 +150,12 @@ def cumulative_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_expert_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This academic year's rows of the booking export, renamed and parsed."""
     return bookings.clean_expert_bookings(_table(spark, source_dir, "expert_bookings_raw"), AS_OF)
 
 
 def unreadable_booking_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """This year's export rows whose graduation year or slot times could not be read."""
     return bookings.unreadable_booking_fields(_table(spark, source_dir, "expert_bookings_raw"), AS_OF)
 
 
@@ -157,20 +174,24 @@ def backfill_expert_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_bookings_by_academic_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export rows and bookings next to stored ones, per academic year, before a refresh."""
     return bookings.raw_bookings_by_academic_year(
         _table(spark, source_dir, "expert_bookings_raw"), _table(spark, source_dir, "expert_bookings")
     )
 
 
 def expert_hours_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings, distinct bookers and booked minutes per expert and academic year."""
     return bookings.expert_hours_by_year(refreshed_bookings(spark, source_dir))
 
 
 def top_experts_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten experts with most distinct bookers in each academic year."""
     return bookings.top_experts_per_year(refreshed_bookings(spark, source_dir))
 
 
 def expert_bookings_by_vertical_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct bookings and booked minutes per expert vertical and month."""
     return bookings.expert_bookings_by_vertical_month(refreshed_bookings(spark, source_dir))
 
 
@@ -178,14 +199,17 @@ def expert_bookings_by_vertical_month(spark: SparkSession, source_dir: str) -> D
 
 
 def scheduler_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One matched fact per scheduler booking id."""
     return activity.scheduler_events(_table(spark, source_dir, "scheduler_bookings"), member_dim(spark, source_dir))
 
 
 def expert_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One matched fact per expert booking, over every stored academic year."""
     return activity.expert_events(refreshed_bookings(spark, source_dir), member_dim(spark, source_dir))
 
 
 def registration_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One matched fact per (event, attendee) of a calendar event."""
     return activity.registration_events(
         _table(spark, source_dir, "event_attendees"),
         _table(spark, source_dir, "calendar_events"),
@@ -214,6 +238,7 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source keys that repeat or are missing in the raw feeds, before facts are built."""
     return activity.feed_key_violations(
         _table(spark, source_dir, "scheduler_bookings"),
         _table(spark, source_dir, "expert_bookings_raw"),
@@ -230,75 +255,90 @@ def _dim_and_facts(spark: SparkSession, source_dir: str):
 
 
 def monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct population members with activity per month since the activity start (KPI)."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.monthly_active_members(facts, dim, AS_OF)
 
 
 def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of monthly active members, for large histories."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.approx_monthly_active_members(facts, dim, AS_OF)
 
 
 def monthly_active_members_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active members split by the source of their activity."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.monthly_active_members_by_source(facts, dim, AS_OF)
 
 
 def weekly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct population members with activity per Monday-to-Sunday week."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.weekly_active_members(facts, dim, AS_OF)
 
 
 def trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population members active in the 30 days up to the run's moment (KPI)."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.trailing_active_members(facts, dim, AS_OF)
 
 
 def daily_trailing_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily series of trailing 30-day active members."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.daily_trailing_active_members(spark, facts, dim, AS_OF)
 
 
 def activation_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day activation by join month for this year's matured members (KPI)."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF)
 
 
 def activation_by_join_month_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day activation by join month over every population member."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.activation_by_cohort(dim, facts, AS_OF, current_only=False)
 
 
 def member_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per matured current member: facts within 30 days of joining and whether activated."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.member_activation(dim, facts, AS_OF)
 
 
 def yearly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts, matched facts and active population members per academic year."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.yearly_active_members(facts, dim, AS_OF)
 
 
 def most_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty population members with most activity this academic year."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return kpis.most_active_members(facts, dim, AS_OF)
 
 
 def match_rate_by_source_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of facts matched to a member, per source and month."""
     return reports.match_rate_by_source_month(member_events(spark, source_dir))
 
 
 def member_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One activity profile per member: counts by source, first and last activity, active months."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return reports.member_activity_summary(dim, facts)
 
 
 def member_first_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's first fact, its source, and days from joining to it."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return reports.member_first_touch(dim, facts)
 
 
 def event_registration_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar event: registrations, distinct attendees and matched members."""
     attendees = _table(spark, source_dir, "event_attendees")
     calendar = _table(spark, source_dir, "calendar_events")
     facts = activity.registration_events(attendees, calendar, member_dim(spark, source_dir))
@@ -306,22 +346,27 @@ def event_registration_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def unmatched_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched facts per source and email, to guide fixes in membership records."""
     return reports.unmatched_feed_emails(member_events(spark, source_dir))
 
 
 def bookings_after_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts recorded after their meeting or event began, per source and month."""
     return reports.bookings_after_start(member_events(spark, source_dir))
 
 
 def booking_lead_time_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest booking lead time per source and academic year."""
     return reports.booking_lead_time_by_source(member_events(spark, source_dir))
 
 
 def booking_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lead time per source."""
     return reports.booking_lead_time_quantiles(member_events(spark, source_dir))
 
 
 def orphan_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations for events missing from the calendar, which the fact build drops."""
     return reports.orphan_registrations(
         _table(spark, source_dir, "event_attendees"), _table(spark, source_dir, "calendar_events")
     )
@@ -337,10 +382,12 @@ def feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct emails per feed, to size identity matching."""
     return reports.approx_distinct_feed_emails(feed_emails(spark, source_dir))
 
 
 def approx_top_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails holding at least 1% of all feed emails: blanks and shared inboxes that skew joins."""
     return reports.approx_top_feed_emails(feed_emails(spark, source_dir))
 
 
