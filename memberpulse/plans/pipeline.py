@@ -183,27 +183,28 @@ def kpi_report_table(report: dict[str, DataFrame]) -> DataFrame:
     """The KPI results as one long table: kpi, segment, metric, value, value_at.
 
     ``segment`` is the row's term or month as text (NULL for single-row
-    KPIs); numbers go to ``value`` and timestamps to ``value_at``.
+    KPIs); numbers go to ``value`` and timestamps to ``value_at``. Each KPI
+    is read once and unpivoted in place.
     """
     parts = []
-    frames = {}
     for name, df in report.items():
-        frames[name] = df
         types = dict(df.dtypes)
         segment = next((c for c in ("last_term", "month", "cohort_month") if c in types), None)
         seg_sql = f"CAST({segment} AS STRING)" if segment else "CAST(NULL AS STRING)"
+        metrics = []
         for metric, dtype in types.items():
             if metric == segment:
                 continue
             is_time = dtype.startswith("timestamp")
             value = "CAST(NULL AS DOUBLE)" if is_time else f"CAST({metric} AS DOUBLE)"
             value_at = f"CAST({metric} AS TIMESTAMP_NTZ)" if is_time else "CAST(NULL AS TIMESTAMP_NTZ)"
-            parts.append(
-                f"SELECT '{name}' AS kpi, {seg_sql} AS segment, '{metric}' AS metric, "
-                f"{value} AS value, {value_at} AS value_at FROM {{{name}}}"
-            )
+            metrics.append(f"named_struct('metric', '{metric}', 'value', {value}, 'value_at', {value_at})")
+        parts.append(
+            f"SELECT '{name}' AS kpi, segment, m.metric, m.value, m.value_at FROM ("
+            f"SELECT {seg_sql} AS segment, explode(array({', '.join(metrics)})) AS m FROM {{{name}}})"
+        )
     first = next(iter(report.values()))
-    return sql(first.sparkSession, "\nUNION ALL\n".join(parts), **frames)
+    return sql(first.sparkSession, "\nUNION ALL\n".join(parts), **report)
 
 
 @dataclass
