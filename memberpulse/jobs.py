@@ -232,9 +232,15 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All seven KPIs of the monthly dashboard as one long table."""
-    dim = member_dim(spark, source_dir)
-    return pipeline.kpi_report_table(pipeline.kpi_report(dim, member_events(spark, source_dir, dim), AS_OF))
+    """All seven KPIs of the monthly dashboard as one long table.
+
+    Runs the full refresh into a new warehouse and computes every KPI from
+    the tables it published, so all seven see the same dimension and facts
+    and the fact table is built once.
+    """
+    warehouse = _new_warehouse(spark, source_dir)
+    result = pipeline.monthly_refresh(spark, source_dir, warehouse, AS_OF)
+    return pipeline.kpi_report_table(result.kpis)
 
 
 def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

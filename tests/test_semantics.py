@@ -246,3 +246,18 @@ def test_terms_compare_exactly_for_current_members(spark):
         ],
     )
     assert kpis.total_members(dim, AS_OF).collect()[0][0] == 1
+
+
+def test_blank_emails_can_be_kept_from_matching(spark):
+    dim = table(spark, MEMBER_DIM, [dict(contact_id="E", preferred_email_norm="")])
+    feed = table(
+        spark,
+        INPUT_SCHEMAS["scheduler_bookings"],
+        [dict(id="1", booker_email="  ", starting_at=ts("2026-01-01 10:00:00"), created_at=ts("2026-01-01 09:00:00"))],
+    )
+    empty = table(spark, INPUT_SCHEMAS["expert_bookings"], [])
+    attendees = table(spark, INPUT_SCHEMAS["event_attendees"], [])
+    calendar = table(spark, INPUT_SCHEMAS["calendar_events"], [])
+    (matched,) = activity.build_member_events(feed, empty, attendees, calendar, dim).collect()
+    (kept_out,) = activity.build_member_events(feed, empty, attendees, calendar, dim, match_blank=False).collect()
+    assert (matched.student_id, kept_out.student_id) == ("E", None)
