@@ -261,3 +261,30 @@ def test_blank_emails_can_be_kept_from_matching(spark):
     (matched,) = activity.build_member_events(feed, empty, attendees, calendar, dim).collect()
     (kept_out,) = activity.build_member_events(feed, empty, attendees, calendar, dim, match_blank=False).collect()
     assert (matched.student_id, kept_out.student_id) == ("E", None)
+
+
+def test_key_violations_reports_each_rule(spark):
+    from memberpulse.operators.validation import ValidationError, key_violations, require_valid
+
+    facts = table(
+        spark,
+        MEMBER_EVENTS,
+        [
+            dict(event_key="k1", source_system="oncehub", source_record_id="1", event_type="booking"),
+            dict(event_key="k1", source_system="oncehub", source_record_id="1", event_type="booking"),
+            dict(event_key=None, source_system="oncehub", source_record_id=None, event_type="booking"),
+            dict(event_key="k2", source_system=None, source_record_id="2", event_type="booking"),
+            dict(event_key="k3", source_system="oncehub", source_record_id="3", event_type="booking"),
+        ],
+    )
+    required = ("event_key", "source_system", "source_record_id", "event_type")
+    found = sorted((r.rule, r.key or "", r.rows) for r in key_violations(facts, "event_key", required).collect())
+    assert found == [
+        ("duplicate_key", "k1", 2),
+        ("null_key", "", 1),
+        ("null_source_record_id", "", 1),
+        ("null_source_system", "k2", 1),
+    ]
+    with pytest.raises(ValidationError):
+        require_valid(facts, "member_events", "event_key", required)
+    require_valid(facts.where("event_key = 'k3'"), "member_events", "event_key", required)
