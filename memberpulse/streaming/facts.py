@@ -11,13 +11,16 @@ lateness, and the final state equals the batch result whatever the arrival
 order.
 
 Each micro-batch emits the keys whose best row changed (update mode). The
-sink writes them to ``<sink>/batch_id=<n>``, overwriting that folder when a
-batch is replayed after a failure, so together with the checkpoint the
-output is exactly-once. Readers take the newest version of every key.
+sink writes them to ``<sink>/updates/batch_id=<n>``, overwriting that folder
+when a batch is replayed after a failure, so together with the checkpoint
+the output is exactly-once. Every few batches it also writes a snapshot of
+the newest version of every key; readers take the newest snapshot plus the
+updates after it, so reads do not grow with the length of the log.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,11 +77,45 @@ def member_event_updates(
     )
 
 
-def batch_writer(sink: str):
-    """A ``foreachBatch`` function writing batch ``n`` to ``<sink>/batch_id=n``, replacing any earlier attempt."""
+# Every this many micro-batches the sink also writes a snapshot of the newest version of each key.
+SNAPSHOT_EVERY = 10
+
+
+def _updates(sink: str) -> str:
+    return f"{sink.rstrip('/')}/updates"
+
+
+def _snapshots(sink: str) -> str:
+    return f"{sink.rstrip('/')}/snapshots"
+
+
+def batch_ids(spark: SparkSession, folder: str, schema) -> list[int]:
+    """Batch numbers present under ``folder`` (from its file listing; empty if it does not exist)."""
+    try:
+        files = spark.read.schema(f"{_ddl(schema)}, {BATCH_COLUMN} BIGINT").parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+    marker = f"/{BATCH_COLUMN}="
+    return sorted({int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f})
+
+
+def batch_writer(sink: str, schema=None, keys: tuple[str, ...] = (), snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function for a sink of keyed updates.
+
+    Batch ``n`` goes to ``<sink>/updates/batch_id=n``, replacing any earlier
+    attempt of the same batch. Given ``schema`` and ``keys``, every
+    ``snapshot_every``-th batch also writes the newest version of every key
+    to ``<sink>/snapshots/batch_id=n``, so readers start from the latest
+    snapshot instead of the whole update log. A snapshot depends only on
+    batches up to ``n``, so a replayed batch rewrites the same snapshot.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{_updates(sink)}/{BATCH_COLUMN}={batch_id}")
+        if schema is not None and keys and (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            snapshot = latest_versions(spark, sink, schema, keys, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{_snapshots(sink)}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -89,16 +126,20 @@ def start_update_stream(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    keys: tuple[str, ...] = (),
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Run a streaming aggregate into ``sink`` in update mode, recording progress under ``checkpoint``.
 
     A stopped query restarted with the same checkpoint resumes from the last
-    committed batch without loss or duplicates.
+    committed batch without loss or duplicates. With ``keys``, the sink also
+    keeps periodic snapshots (see :func:`batch_writer`).
     """
+    schema = updates.schema if keys else None
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch(batch_writer(sink, schema, keys, snapshot_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -107,25 +148,37 @@ def start_update_stream(
     return writer.start()
 
 
-def latest_versions(spark: SparkSession, sink: str, schema, keys: tuple[str, ...]) -> DataFrame:
+def latest_versions(
+    spark: SparkSession, sink: str, schema, keys: tuple[str, ...], upto: int | None = None
+) -> DataFrame:
     """The newest version of every key written by a streaming sink of updates.
 
-    An aggregate (``max_by`` on the batch number), combined map-side, so a
-    key updated in many batches costs one partial row per map task.
+    Reads the newest snapshot (at or before ``upto``) and the updates after
+    it. An aggregate (``max_by`` on the batch number), combined map-side, so
+    a key updated in many batches costs one partial row per map task.
     """
     cols = ", ".join(f"newest.`{f.name}` AS `{f.name}`" for f in schema.fields)
     row = ", ".join(f"'{f.name}', `{f.name}`" for f in schema.fields)
     group = ", ".join(f"`{k}`" for k in keys)
-    versions = spark.read.schema(f"{_ddl(schema)}, {BATCH_COLUMN} BIGINT").parquet(sink)
+    ddl = f"{_ddl(schema)}, {BATCH_COLUMN} BIGINT"
+    snapshots = [n for n in batch_ids(spark, _snapshots(sink), schema) if upto is None or n <= upto]
+    base = snapshots[-1] if snapshots else -1
+    bound = "" if upto is None else f" AND {BATCH_COLUMN} <= {int(upto)}"
+    frames = {"updates": spark.read.schema(ddl).parquet(_updates(sink))}
+    parts = [f"SELECT * FROM {{updates}} WHERE {BATCH_COLUMN} > {base}{bound}"]
+    if base >= 0:
+        frames["snapshot"] = spark.read.schema(ddl).parquet(_snapshots(sink))
+        parts.append(f"SELECT * FROM {{snapshot}} WHERE {BATCH_COLUMN} = {base}")
+    versions = " UNION ALL ".join(parts)
     return sql(
         spark,
         f"""
         SELECT {cols} FROM (
           SELECT {group}, max_by(named_struct({row}), {BATCH_COLUMN}) AS newest
-          FROM {{versions}} GROUP BY {group}
+          FROM ({versions}) GROUP BY {group}
         )
         """,
-        versions=versions,
+        **frames,
     )
 
 

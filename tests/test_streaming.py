@@ -30,11 +30,13 @@ def test_resume_from_checkpoint_without_loss_or_duplicates(spark, small_dir):
         a = spark.readStream.schema(EVENT_ATTENDEES).option("maxFilesPerTrigger", 2).parquet(f"{root}/in/attendees")
         query = streaming.start_update_stream(
             streaming.member_event_updates(b, a, calendar, dim), f"{root}/facts", f"{root}/checkpoint",
-            available_now=True,
+            available_now=True, keys=("event_key",), snapshot_every=2,
         )
         query.awaitTermination()
 
     streamed = streaming.streamed_member_events(spark, f"{root}/facts")
+    snapshots = streaming.batch_ids(spark, f"{root}/facts/snapshots", streaming.MEMBER_EVENTS)
+    assert snapshots, "expected periodic snapshots of the update log"
     batch = activity.scheduler_events(bookings, dim).unionByName(activity.registration_events(attendees, calendar, dim))
     assert multiset(streamed) == multiset(batch)
 
@@ -45,4 +47,4 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     rows = spark.createDataFrame([("e1", 1), ("e2", 2)], "key string, v int")
     writer(rows, 0)
     writer(rows, 0)
-    assert spark.read.parquet(f"{root}/sink").count() == 2
+    assert spark.read.parquet(f"{root}/sink/updates").count() == 2
