@@ -24,9 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from memberpulse.functions.academic import ts_lit
+from memberpulse.functions.cleaning import month_start
 from memberpulse.operators.identity import NO_MATCH_RANK, owners_sql
 from memberpulse.operators.query import sql
 from memberpulse.operators.skew import replicated, salt
+from memberpulse.plans.members import in_population
 from memberpulse.plans.activity import (
     CANDIDATE_ORDER,
     CANDIDATE_SALT_COLUMNS,
@@ -128,18 +131,20 @@ def start_update_stream(
     processing_time: str | None = None,
     keys: tuple[str, ...] = (),
     snapshot_every: int = SNAPSHOT_EVERY,
+    writer=None,
 ) -> StreamingQuery:
     """Run a streaming aggregate into ``sink`` in update mode, recording progress under ``checkpoint``.
 
     A stopped query restarted with the same checkpoint resumes from the last
     committed batch without loss or duplicates. With ``keys``, the sink also
-    keeps periodic snapshots (see :func:`batch_writer`).
+    keeps periodic snapshots (see :func:`batch_writer`); ``writer`` replaces
+    the per-batch function (see :func:`monthly_counts_writer`).
     """
     schema = updates.schema if keys else None
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink, schema, keys, snapshot_every))
+        .foreachBatch(writer or batch_writer(sink, schema, keys, snapshot_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -224,3 +229,91 @@ def streamed_registration_counts(spark: SparkSession, sink: str) -> DataFrame:
         """,
         pairs=pairs,
     )
+
+
+MONTH_MEMBER_SCHEMA = columns("month TIMESTAMP_NTZ, student_id STRING, facts BIGINT")
+
+
+def monthly_counts_writer(sink: str, counts_sink: str, start, end, snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function that maintains facts and per-(month, member) fact counts.
+
+    Each batch's updated facts are written as in :func:`batch_writer`. The
+    previous version of every updated fact (newest snapshot plus later
+    updates, limited to the batch's keys) leaves its (month, member) with
+    -1 and the new version enters with +1, counting only facts with
+    ``start <= event_at <= end``. Changed counts go to ``counts_sink`` as
+    keyed updates, so a correction moves a fact between months exactly once
+    and a replayed batch rewrites the same output.
+    """
+    write_facts = batch_writer(sink, MEMBER_EVENTS, ("event_key",), snapshot_every)
+    write_counts = batch_writer(counts_sink, MONTH_MEMBER_SCHEMA, ("month", "student_id"), snapshot_every)
+    def window(alias: str = "") -> str:
+        return (
+            f"{alias}event_at BETWEEN {ts_lit(start)} AND {ts_lit(end)} AND {alias}student_id IS NOT NULL"
+        )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The batch feeds both the counts and the fact output; keep it for both.
+        batch.persist()
+        before = batch_ids(spark, _updates(sink), MEMBER_EVENTS)
+        previous = (
+            latest_versions(spark, sink, MEMBER_EVENTS, ("event_key",), upto=batch_id - 1)
+            if [b for b in before if b < batch_id] else None
+        )
+        frames = {"new": batch}
+        old_part = ""
+        if previous is not None:
+            frames["old"] = previous
+            old_part = f"""
+              UNION ALL
+              SELECT {month_start('o.event_at')} AS month, o.student_id, -1 AS d
+              FROM {{old}} o LEFT SEMI JOIN {{new}} n ON o.event_key = n.event_key
+              WHERE {window('o.')}
+            """
+        deltas = sql(
+            spark,
+            f"""
+            SELECT month, student_id, sum(d) AS d FROM (
+              SELECT {month_start('event_at')} AS month, student_id, 1 AS d FROM {{new}} WHERE {window()}
+              {old_part}
+            ) GROUP BY month, student_id HAVING sum(d) <> 0
+            """,
+            **frames,
+        )
+        counted = batch_ids(spark, _updates(counts_sink), MONTH_MEMBER_SCHEMA)
+        if [b for b in counted if b < batch_id]:
+            prior = latest_versions(spark, counts_sink, MONTH_MEMBER_SCHEMA, ("month", "student_id"), upto=batch_id - 1)
+            counts = sql(
+                spark,
+                """
+                SELECT d.month, d.student_id, CAST(coalesce(p.facts, 0) + d.d AS BIGINT) AS facts
+                FROM {deltas} d LEFT JOIN {prior} p ON d.month = p.month AND d.student_id = p.student_id
+                """,
+                deltas=deltas,
+                prior=prior,
+            )
+        else:
+            counts = sql(spark, "SELECT month, student_id, CAST(d AS BIGINT) AS facts FROM {deltas}", deltas=deltas)
+        write_counts(counts, batch_id)
+        write_facts(batch, batch_id)
+        batch.unpersist()
+
+    return write
+
+
+def streamed_monthly_active_members(spark: SparkSession, counts_sink: str, dim: DataFrame) -> DataFrame:
+    """Monthly active population members from the maintained (month, member) fact counts."""
+    counts = latest_versions(spark, counts_sink, MONTH_MEMBER_SCHEMA, ("month", "student_id"))
+    return sql(
+        spark,
+        f"""
+        SELECT c.month, CAST(count(1) AS BIGINT) AS active_members
+        FROM {{counts}} c LEFT SEMI JOIN (SELECT contact_id FROM {{dim}} WHERE {in_population('school_1')}) p
+          ON c.student_id = p.contact_id
+        WHERE c.facts > 0
+        GROUP BY c.month ORDER BY c.month
+        """,
+        counts=counts,
+        dim=dim,
+    )

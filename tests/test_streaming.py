@@ -48,3 +48,28 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     writer(rows, 0)
     writer(rows, 0)
     assert spark.read.parquet(f"{root}/sink/updates").count() == 2
+
+
+def test_incremental_monthly_counts_equal_batch_after_resume(spark, small_dir):
+    from memberpulse.plans import kpis
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    bookings = read_input(spark, small_dir, "scheduler_bookings")
+    attendees = read_input(spark, small_dir, "event_attendees")
+    calendar = read_input(spark, small_dir, "calendar_events")
+    dim = members.build_member_dim(read_input(spark, small_dir, "member_terms"))
+    start, end = "2025-09-01 00:00:00", "2026-06-30 12:00:00"
+    for cond in ("pmod(hash(*), 3) = 0", "pmod(hash(*), 3) <> 0"):
+        bookings.where(cond).repartition(3).write.mode("append").parquet(f"{root}/in/bookings")
+        attendees.where(cond).repartition(3).write.mode("append").parquet(f"{root}/in/attendees")
+        b = spark.readStream.schema(SCHEDULER_BOOKINGS).option("maxFilesPerTrigger", 2).parquet(f"{root}/in/bookings")
+        a = spark.readStream.schema(EVENT_ATTENDEES).option("maxFilesPerTrigger", 2).parquet(f"{root}/in/attendees")
+        writer = streaming.monthly_counts_writer(f"{root}/facts", f"{root}/counts", start, end, snapshot_every=2)
+        query = streaming.start_update_stream(
+            streaming.member_event_updates(b, a, calendar, dim), f"{root}/facts", f"{root}/checkpoint",
+            available_now=True, writer=writer,
+        )
+        query.awaitTermination()
+    streamed = streaming.streamed_monthly_active_members(spark, f"{root}/counts", dim)
+    facts = activity.scheduler_events(bookings, dim).unionByName(activity.registration_events(attendees, calendar, dim))
+    assert multiset(streamed) == multiset(kpis.monthly_active_members(facts, dim, end, start))
