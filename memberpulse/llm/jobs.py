@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberpulse.llm.byte_bpe import Codec
+from memberpulse.llm.decontamination import leak_finder
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
 from memberpulse.llm.token_counts import token_counter
 
@@ -61,3 +62,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         passes(STANDARD).alias("kept"),
         "failed_bits",
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per document and benchmark item that occurs in it, with edits and place."""
+    leaks = leak_finder(read_table(spark, source_dir, "benchmark"))
+    found = read_table(spark, source_dir, "documents").select("doc_id", leaks(F.col("text")).alias("leaks"))
+    return found.selectExpr("doc_id", "inline(leaks)")
