@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
+from memberpulse.llm.near_duplicates import near_duplicate_classes
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
 from memberpulse.llm.token_counts import token_counter
 
@@ -69,3 +70,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     leaks = leak_finder(read_table(spark, source_dir, "benchmark"))
     found = read_table(spark, source_dir, "documents").select("doc_id", leaks(F.col("text")).alias("leaks"))
     return found.selectExpr("doc_id", "inline(leaks)")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the smallest id among its copies and near-duplicates."""
+    documents = read_table(spark, source_dir, "documents")
+    return near_duplicate_classes(documents).select("doc_id", "class_id")
