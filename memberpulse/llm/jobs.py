@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
+from memberpulse.llm.line_dedup import repeated_lines
 from memberpulse.llm.near_duplicates import near_duplicate_classes
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
 from memberpulse.llm.token_counts import token_counter
@@ -76,3 +77,15 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the smallest id among its copies and near-duplicates."""
     documents = read_table(spark, source_dir, "documents")
     return near_duplicate_classes(documents).select("doc_id", "class_id")
+
+
+def documents_with_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the lines that repeat earlier ones, and the document they lead to."""
+    documents = read_table(spark, source_dir, "documents")
+    found = documents.select("doc_id").join(repeated_lines(documents), "doc_id", "left")
+    return found.selectExpr(
+        "doc_id",
+        "coalesce(least(earliest_doc, doc_id), doc_id) AS class_id",
+        "CAST(coalesce(size(removed), 0) AS BIGINT) AS n_links",
+        "coalesce(removed, array()) AS removed_lines",
+    )
