@@ -16,8 +16,10 @@ from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
 from memberpulse.llm.line_dedup import repeated_lines
 from memberpulse.llm.near_duplicates import near_duplicate_classes
+from memberpulse.llm.page_text import extract_main_text
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
 from memberpulse.llm.token_counts import token_counter
+from memberpulse.llm.web_archive import read_archives, with_revisits, write_archives
 
 #: Context length that ``document_token_counts`` compares with, in tokens.
 CONTEXT_TOKENS = 1024
@@ -89,3 +91,21 @@ def documents_with_repeated_lines(spark: SparkSession, source_dir: str) -> DataF
         "CAST(coalesce(size(removed), 0) AS BIGINT) AS n_links",
         "coalesce(removed, array()) AS removed_lines",
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read_table(spark, source_dir, "pages"))
+    return found.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives every web page and lists the records as read back from the archive files."""
+    files = write_archives(with_revisits(read_table(spark, source_dir, "pages")))
+    return read_archives(files).where("is_last").selectExpr(
+        "CAST(nullif(record_id, '') AS BIGINT) AS page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "CAST(refers_to AS BIGINT) AS refers_to",
+    )

@@ -38,22 +38,20 @@ def _lines(documents: DataFrame) -> DataFrame:
     ).where("size(words) >= 5").selectExpr("*", "xxhash64(words) AS line_id")
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row holding how often the tokens of each bucket occur in all lines."""
-    return lines.sparkSession.sql(
+def _rarity(lines: DataFrame) -> str:
+    """How often the tokens of each bucket occur in all lines, as a SQL array of fixed length."""
+    counted = lines.sparkSession.sql(
         f"""
-        WITH counts AS (
-          SELECT CAST(shiftrightunsigned(token, {64 - BUCKET_BITS}) AS INT) AS bucket, count(*) AS n
-          FROM (SELECT explode({_TOKENS}) AS token FROM {{lines}}) GROUP BY 1
-        ),
-        buckets AS (
-          SELECT CAST(id AS INT) AS bucket, least(coalesce(n, 0), 2147483647) AS n
-          FROM range({1 << BUCKET_BITS}) LEFT JOIN counts ON id = bucket
-        )
-        SELECT transform(array_sort(collect_list(struct(bucket, n))), b -> b.n) AS counts FROM buckets
+        SELECT CAST(shiftrightunsigned(token, {64 - BUCKET_BITS}) AS INT) AS bucket,
+               CAST(least(count(*), 2147483647) AS INT) AS n
+        FROM (SELECT explode({_TOKENS}) AS token FROM {{lines}}) GROUP BY 1
         """,
         lines=lines,
     )
+    counts = [0] * (1 << BUCKET_BITS)
+    for bucket, n in counted.collect():  # one row per bucket at most, whatever the input
+        counts[bucket] = n
+    return f"from_json('{counts}', 'array<int>')"
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -66,9 +64,9 @@ def _first_lines(lines: DataFrame) -> DataFrame:
         f"""
         WITH ordered AS (
           SELECT doc_id, line_no, line_id, sort_array(transform({_TOKENS}, t ->
-            shiftleft(counts[CAST(shiftrightunsigned(t, {64 - BUCKET_BITS}) AS INT)], 32)
+            shiftleft(CAST({_rarity(lines)}[CAST(shiftrightunsigned(t, {64 - BUCKET_BITS}) AS INT)] AS BIGINT), 32)
             | (t & 4294967295L))) AS tokens
-          FROM (SELECT *, (SELECT counts FROM {{rarity}}) AS counts FROM {{lines}})
+          FROM {{lines}}
         ),
         prefixes AS (
           SELECT doc_id, line_no, line_id, size(tokens) AS n_tokens,
@@ -80,7 +78,6 @@ def _first_lines(lines: DataFrame) -> DataFrame:
         )
         """,
         lines=lines,
-        rarity=stored(_rarity(lines), "token-rarity"),
     )
 
 

@@ -100,8 +100,11 @@ def build_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     for step in _STEPS:
         kept = [c for c in found.columns if c not in step]
         found = found.selectExpr(*kept, *(f"{value} AS {name}" for name, value in step.items()))
+    # A generated row keeps later filters from being moved below the steps, which would
+    # evaluate them once more for every measure that a filter uses.
+    measured = found.selectExpr(*held, f"inline(array(struct({', '.join(MEASURES)})))")
     failed = " | ".join(f"IF({rule.fails}, {1 << place}L, 0L)" for place, rule in enumerate(RULES))
-    return found.selectExpr(*held, *MEASURES, f"{failed} AS failed_bits")
+    return measured.selectExpr("*", f"{failed} AS failed_bits")
 
 
 def passes(policy: Policy) -> Column:
