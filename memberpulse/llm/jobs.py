@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberpulse.llm import toxicity
 from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
 from memberpulse.llm.line_dedup import repeated_lines
@@ -109,3 +110,21 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_type",
         "CAST(refers_to AS BIGINT) AS refers_to",
     )
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never saw the held-out fifth of the labels."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    chosen = labels.where("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_ROWS)
+    model = toxicity.fit(documents.select("doc_id", "text", "lang").join(chosen, "doc_id"))
+    score = toxicity.scorer(documents, model)
+    found = documents.select("doc_id", "lang", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.threshold(model, F.col("lang"))).alias("toxic_for_language"),
+    )
