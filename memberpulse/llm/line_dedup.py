@@ -29,12 +29,15 @@ _TOKENS = f"array_distinct(slice(transform(words, (w, i) -> {_GRAM}), 1, size(wo
 def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, words, line_id) of every line with five words or more.
 
-    ``line_id`` is a 64-bit hash of the words: lines with equal words are one line.
+    ``words`` are 64-bit hashes, and ``line_id`` is one of them all: lines with equal words are one line. Words
+    come from a generator, since a plain expression could be moved into the functions that
+    look at neighbouring words, which would split the line again for every word.
     """
     return documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)").selectExpr(
         "doc_id",
         "line_no",
-        r"split(trim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' ')), ' ') AS words",
+        r"explode(array(transform(split(trim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' ')), ' '), "
+        "w -> xxhash64(w)))) AS words",
     ).where("size(words) >= 5").selectExpr("*", "xxhash64(words) AS line_id")
 
 
