@@ -8,16 +8,17 @@ from memberpulse.sources.workspace import shared_root
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) of every node in ``edges`` (a, b); the component is its smallest node.
+    """(node, component) of every node in ``edges`` (a, b); a component is named by one of its nodes.
 
-    Every round each node moves to its smallest neighbour and the edges move along, so
-    with nodes numbered at random the edges left shrink by a constant factor a round and
-    chains take a logarithmic number of them. Rounds are checkpointed to the shared
+    Every round each node moves to the neighbour of smallest hash and the edges move along.
+    Since hashes are random, the edges left shrink by a constant factor a round, and even a
+    long chain takes a logarithmic number of them. Rounds are checkpointed to the shared
     folder. Loops and repeated edges do no harm; no edges give no rows.
     """
     spark = edges.sparkSession
     shared_root(spark)
-    edges = edges.selectExpr("a", "b").distinct().checkpoint()
+    hashed = [f"struct(xxhash64({end}) AS hash, {end} AS node) AS {end}" for end in ("a", "b")]
+    edges = edges.selectExpr(*hashed).distinct().checkpoint()
     found = spark.sql("SELECT DISTINCT explode(array(a, b)) AS node FROM {e}", e=edges)
     found = found.selectExpr("node", "node AS component")
     while not edges.where("a != b").isEmpty():
@@ -44,4 +45,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             e=edges,
             m=moves,
         ).checkpoint()
-    return found
+    return found.selectExpr("node.node AS node", "component.node AS component")
