@@ -113,20 +113,20 @@ def term_season(lab_term: str) -> str:
 
 
 def term_ordinal(lab_term: str, strict: bool = False) -> str:
-    """year * 10 + (Spring 1, Summer 2, Fall 3); NULL for an unreadable term.
+    """year * 10 + (Spring 1, Summer 2, Fall 3) as BIGINT; NULL for an unreadable term.
 
     The first season found wins even when its year is unreadable, so such a
     term is unreadable rather than re-tested against later seasons. With
     ``strict`` an unreadable year raises (ANSI cast) instead of giving NULL.
     """
     cast = "CAST" if strict else "try_cast"
-    year = f"{cast}({term_year_text(lab_term)} AS INT)"
+    year = f"CAST({cast}({term_year_text(lab_term)} AS INT) AS BIGINT)"
     branches = " ".join(f"WHEN {_season_test(lab_term, n)} THEN {year} * 10 + {k}" for n, k in SEASONS)
     return f"(CASE {branches} END)"
 
 
 def ordinal_year(ordinal: str) -> str:
-    return f"CAST(floor({ordinal} / 10) AS INT)"
+    return f"CAST(floor({ordinal} / 10) AS BIGINT)"
 
 
 def ordinal_index(ordinal: str) -> str:

@@ -163,12 +163,15 @@ def _enrolments_sql() -> str:
 
 
 def term_enrollment_counts(member_terms: DataFrame) -> DataFrame:
-    """Distinct members per readable term, spelling variants of a term merged."""
+    """Distinct members per readable term, spelling variants of a term merged.
+
+    ``term_ordinal`` is NULL for a mistyped year too large for it; ``term_year`` still tells.
+    """
     return sql(
         member_terms.sparkSession,
         f"""
-        SELECT {ordinal_year('ordinal')} AS term_year, {ordinal_season('ordinal')} AS season,
-               CAST(ordinal AS INT) AS term_ordinal, CAST(count(DISTINCT contact_id) AS BIGINT) AS members
+        SELECT CAST({ordinal_year('ordinal')} AS INT) AS term_year, {ordinal_season('ordinal')} AS season,
+               try_cast(ordinal AS INT) AS term_ordinal, CAST(count(DISTINCT contact_id) AS BIGINT) AS members
         FROM ({_enrolments_sql()})
         GROUP BY ordinal
         """,
@@ -188,7 +191,7 @@ def member_term_path(member_terms: DataFrame) -> DataFrame:
         SELECT contact_id,
                transform(array_sort(collect_list(named_struct('idx', idx, 'label', label))), p -> p.label) AS terms,
                CAST(count(1) AS INT) AS term_count,
-               CAST(max(idx) - min(idx) + 1 - count(1) AS INT) AS skipped_terms
+               try_cast(max(idx) - min(idx) + 1 - count(1) AS INT) AS skipped_terms
         FROM (
           SELECT DISTINCT contact_id, {ordinal_index('ordinal')} AS idx, {ordinal_label('ordinal')} AS label
           FROM ({_enrolments_sql()})
@@ -204,7 +207,7 @@ def returning_members_by_first_term(dim: DataFrame) -> DataFrame:
     return sql(
         dim.sparkSession,
         f"""
-        SELECT CAST(first_ord AS INT) AS first_term_ordinal, CAST(count(1) AS BIGINT) AS members,
+        SELECT try_cast(first_ord AS INT) AS first_term_ordinal, CAST(count(1) AS BIGINT) AS members,
                CAST(sum(CAST(last_ord > first_ord AS BIGINT)) AS BIGINT) AS returning,
                CAST(sum(CAST(last_ord > first_ord AS BIGINT)) / count(1) AS DOUBLE) AS return_rate
         FROM (SELECT {term_ordinal('first_term')} AS first_ord, {term_ordinal('last_term')} AS last_ord FROM {{dim}})

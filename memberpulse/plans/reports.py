@@ -103,7 +103,8 @@ def member_first_touch(dim: DataFrame, facts: DataFrame) -> DataFrame:
 def event_registration_counts(calendar: DataFrame, attendees: DataFrame, registration_facts: DataFrame) -> DataFrame:
     """Per calendar event: earliest start, registrations, distinct attendees and matched members.
 
-    Registration facts carry their event as the first part of the source key.
+    A registration fact belongs to the event whose id and attendee id make up its source
+    key; either id may itself hold the separator.
     """
     counts = ", ".join(
         f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in ("registrations", "attendees", "matched_members")
@@ -117,9 +118,11 @@ def event_registration_counts(calendar: DataFrame, attendees: DataFrame, registr
           FROM {{attendees}} GROUP BY event_id
         ),
         matched AS (
-          SELECT substring_index(source_record_id, ':', 1) AS event_id,
-                 count(DISTINCT student_id) AS matched_members
-          FROM {{facts}} WHERE student_id IS NOT NULL GROUP BY 1
+          SELECT event_id, count(DISTINCT student_id) AS matched_members
+          FROM {{facts}} JOIN (
+            SELECT DISTINCT event_id, concat(event_id, ':', attendee_id) AS source_record_id FROM {{attendees}}
+          ) USING (source_record_id)
+          WHERE student_id IS NOT NULL GROUP BY event_id
         )
         SELECT e.event_id, e.starts_at, {counts}
         FROM events e LEFT JOIN regs r ON e.event_id = r.event_id

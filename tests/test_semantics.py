@@ -13,7 +13,7 @@ import pytest
 
 from memberpulse.functions.academic import AcademicYear
 from memberpulse.operators.identity import email_owner_lookup
-from memberpulse.plans import activity, bookings, kpis, members
+from memberpulse.plans import activity, bookings, kpis, members, reports
 from memberpulse.schemas import INPUT_SCHEMAS, MEMBER_DIM, MEMBER_EVENTS
 from tests.golden import d, ts
 
@@ -288,3 +288,28 @@ def test_key_violations_reports_each_rule(spark):
     with pytest.raises(ValidationError):
         require_valid(facts, "member_events", "event_key", required)
     require_valid(facts.where("event_key = 'k3'"), "member_events", "event_key", required)
+
+
+def test_a_mistyped_year_stops_no_job(spark):
+    # Made up: a year typed twice.
+    df = terms(
+        spark,
+        [
+            dict(contact_id="A", lab_term="2025202520 Fall", team_member_created=d("2025-09-01")),
+            dict(contact_id="B", lab_term="2025 Fall", team_member_created=d("2025-09-01")),
+        ],
+    )
+    dim = members.build_member_dim(df)
+    assert {r.contact_id for r in dim.collect()} == {"A", "B"}
+    counts = {r.term_year: (r.term_ordinal, r.members) for r in members.term_enrollment_counts(df).collect()}
+    assert counts == {2025202520: (None, 1), 2025: (20253, 1)}
+    assert members.member_term_path(df).count() == 2
+    assert members.returning_members_by_first_term(dim).count() == 2
+
+
+def test_event_ids_may_hold_the_key_separator(spark):
+    calendar = spark.createDataFrame([("E:1", None)], "id string, starts_at timestamp_ntz")
+    attendees = spark.createDataFrame([("E:1", "a")], "event_id string, attendee_id string")
+    facts = spark.createDataFrame([("E:1:a", "M")], "source_record_id string, student_id string")
+    (row,) = reports.event_registration_counts(calendar, attendees, facts).collect()
+    assert (row.event_id, row.registrations, row.matched_members) == ("E:1", 1, 1)
