@@ -26,21 +26,27 @@ _GRAM = "xxhash64(w, get(words, i + 1), get(words, i + 2), get(words, i + 3), ge
 _TOKENS = f"array_distinct(slice(transform(words, (w, i) -> {_GRAM}), 1, size(words) - 4))"
 
 
+_WORDS = r"explode(array(array_remove(split(lower(line), '[^\\p{L}\\p{N}]+'), ''))) AS words"
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words, line_id) of every line with five words or more.
+    """(doc_id, line_no, line, words, line_id) of every line with five words or more.
 
-    ``words`` are 64-bit hashes, and ``line_id`` is one of them all: lines with equal words are one line. Words
-    come from a generator, since a plain expression could be moved into the functions that
+    ``line_id`` is a hash of all words: lines with equal words are one line. Words come
+    from a generator, since a plain expression could be moved into the functions that
     look at neighbouring words, which would split the line again for every word.
     """
     return documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)").selectExpr(
-        "doc_id",
-        "line_no",
-        r"explode(array(transform(split(trim(regexp_replace(lower(line), '[^\\p{L}\\p{N}]+', ' ')), ' '), "
-        "w -> xxhash64(w)))) AS words",
+        "*", _WORDS
     ).where("size(words) >= 5").selectExpr("*", "xxhash64(words) AS line_id")
 
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """The lines with their ``words`` as 64-bit hashes, each word hashed once for all its tokens."""
+    others = [c for c in lines.columns if c != "words"]
+    return lines.selectExpr(*others, "explode(array(transform(words, w -> xxhash64(w)))) AS words")
+
+
 def _rarity(lines: DataFrame) -> str:
     """How often the tokens of each bucket occur in all lines, as a SQL array of fixed length."""
     counted = lines.sparkSession.sql(
@@ -49,7 +55,7 @@ def _rarity(lines: DataFrame) -> str:
                CAST(least(count(*), 2147483647) AS INT) AS n
         FROM (SELECT explode({_TOKENS}) AS token FROM {{lines}}) GROUP BY 1
         """,
-        lines=lines,
+        lines=_hashed(lines.select("words")),
     )
     counts = [0] * (1 << BUCKET_BITS)
     for bucket, n in counted.collect():  # one row per bucket at most, whatever the input
@@ -57,12 +63,13 @@ def _rarity(lines: DataFrame) -> str:
     return f"from_json('{counts}', 'array<int>')"
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each different line once: where it occurs first, its token count and rarest tokens.
+def _prefixes(lines: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line_id, n_tokens, rarest) of every line.
 
     A token is given as its bucket's frequency followed by the lower half of its hash, so
     that the order of the numbers is the order of rarity.
     """
+    columns = ("doc_id", "line_no", "line_id", "words")
     return lines.sparkSession.sql(
         f"""
         WITH ordered AS (
@@ -70,37 +77,35 @@ def _first_lines(lines: DataFrame) -> DataFrame:
             shiftleft(CAST({_rarity(lines)}[CAST(shiftrightunsigned(t, {64 - BUCKET_BITS}) AS INT)] AS BIGINT), 32)
             | (t & 4294967295L))) AS tokens
           FROM {{lines}}
-        ),
-        prefixes AS (
-          SELECT doc_id, line_no, line_id, size(tokens) AS n_tokens,
-                 slice(tokens, 1, size(tokens) - CAST(ceil({SIMILARITY} * size(tokens)) AS INT) + 1) AS rarest
-          FROM ordered
-        )
-        SELECT line_id, inline(array(first)) FROM (
-          SELECT line_id, min(struct(doc_id, line_no, n_tokens, rarest)) AS first FROM prefixes GROUP BY line_id
         )
+        SELECT doc_id, line_no, line_id, size(tokens) AS n_tokens,
+               slice(tokens, 1, size(tokens) - CAST(ceil({SIMILARITY} * size(tokens)) AS INT) + 1) AS rarest
+        FROM ordered
         """,
-        lines=lines,
+        lines=_hashed(lines.select(*columns)),
     )
 
 
-def _shared_tokens(firsts: DataFrame) -> DataFrame:
-    """The rarest tokens that several lines share, each with the earliest line that has it."""
-    return firsts.sparkSession.sql(
+def _shared_tokens(prefixes: DataFrame) -> DataFrame:
+    """The rarest tokens that several different lines share, each with the earliest line that has it."""
+    return prefixes.sparkSession.sql(
         """
-        WITH tokens AS (
-          SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, posexplode(rarest) AS (place, token) FROM {f}
+        WITH firsts AS (
+          SELECT line_id, inline(array(first)) FROM (
+            SELECT line_id, min(struct(doc_id, line_no, n_tokens, rarest)) AS first FROM {p} GROUP BY line_id
+          )
         ),
+        tokens AS (SELECT line_id, doc_id, line_no, n_tokens, posexplode(rarest) AS (place, token) FROM firsts),
         met AS (
           SELECT *, first_value(struct(line_id, n_tokens, place)) OVER earlier AS pivot, lead(line_id) OVER same AS next
           FROM tokens
-          WINDOW same AS (PARTITION BY token ORDER BY at),
-                 earlier AS (PARTITION BY token ORDER BY at ROWS UNBOUNDED PRECEDING)
+          WINDOW same AS (PARTITION BY token ORDER BY doc_id, line_no),
+                 earlier AS (PARTITION BY token ORDER BY doc_id, line_no ROWS UNBOUNDED PRECEDING)
         )
-        SELECT line_id, at, n_tokens, place, token, pivot FROM met
+        SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, place, token, pivot FROM met
         WHERE next IS NOT NULL OR pivot.line_id != line_id
         """,
-        f=firsts,
+        p=prefixes,
     )
 
 
@@ -132,22 +137,17 @@ def _similar(pairs: DataFrame, token_sets: DataFrame) -> DataFrame:
     )
 
 
-def _near_matches(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_matches(lines: DataFrame, prefixes: DataFrame) -> DataFrame:
     """(line_id, earlier_id) of every different line that is similar to an earlier one."""
     spark = lines.sparkSession
-    shared = stored(_shared_tokens(firsts), "shared-tokens")
+    shared = stored(_shared_tokens(prefixes), "shared-tokens")
+    involved = spark.sql(
+        "SELECT line_id, any_value(line) AS line FROM {l} LEFT SEMI JOIN {s} USING (line_id) GROUP BY line_id",
+        l=lines.select("line_id", "line"),
+        s=shared.select("line_id").distinct(),
+    )
     token_sets = stored(
-        spark.sql(
-            f"""
-            SELECT line_id, {_TOKENS} AS tokens FROM (
-              SELECT line_id, any_value(words) AS words
-              FROM {{lines}} LEFT SEMI JOIN {{shared}} USING (line_id) GROUP BY line_id
-            )
-            """,
-            lines=lines,
-            shared=shared.select("line_id").distinct(),
-        ),
-        "token-sets",
+        _hashed(involved.selectExpr("line_id", _WORDS)).selectExpr("line_id", f"{_TOKENS} AS tokens"), "token-sets"
     )
     # Most repeats resemble the earliest line that has one of their tokens.
     by_pivot = spark.sql(
@@ -180,25 +180,24 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rows without id or text have no lines.
     """
     lines = _lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    firsts = stored(_first_lines(lines), "first-lines")
+    prefixes = stored(_prefixes(lines), "line-prefixes")
     return documents.sparkSession.sql(
         """
-        WITH near AS (
-          SELECT m.line_id, min(struct(f.doc_id, f.line_no)) AS at
-          FROM {m} m JOIN {f} f ON m.earlier_id = f.line_id GROUP BY m.line_id
+        WITH firsts AS (SELECT line_id, min(struct(doc_id, line_no)) AS at FROM {p} GROUP BY line_id),
+        near AS (
+          SELECT m.line_id, min(f.at) AS at FROM {m} m JOIN firsts f ON m.earlier_id = f.line_id GROUP BY m.line_id
         ),
         known AS (
-          SELECT f.line_id, f.doc_id AS first_doc, f.line_no AS first_line, n.at.doc_id AS near_doc
-          FROM {f} f LEFT JOIN near n ON f.line_id = n.line_id
+          SELECT f.line_id, f.at.doc_id AS first_doc, f.at.line_no AS first_line, n.at.doc_id AS near_doc
+          FROM firsts f LEFT JOIN near n ON f.line_id = n.line_id
         )
         SELECT l.doc_id, array_sort(collect_set(l.line_no)) AS removed, min(least(k.near_doc, k.first_doc)) AS earliest_doc
-        FROM {l} l JOIN known k ON l.line_id = k.line_id
+        FROM {p} l JOIN known k ON l.line_id = k.line_id
         WHERE k.near_doc IS NOT NULL OR l.doc_id != k.first_doc OR l.line_no != k.first_line
         GROUP BY l.doc_id
         """,
-        m=_near_matches(lines, firsts),
-        f=firsts,
-        l=lines.select("doc_id", "line_no", "line_id"),
+        m=_near_matches(lines, prefixes),
+        p=prefixes,
     )
 
 
