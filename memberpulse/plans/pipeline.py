@@ -25,10 +25,11 @@ from memberpulse.operators.validation import require_valid
 from memberpulse.plans import activity, bookings, kpis, members
 from memberpulse.schemas import EXPERT_BOOKINGS, MEMBER_DIM, MEMBER_DIM_CHANGES, MEMBER_EVENTS
 from memberpulse.sources.tables import (
+    publish_version,
+    published_version,
     read_input,
     read_published,
     replace_slices,
-    replace_table,
     stage,
     staged_slices,
     write_table,
@@ -79,7 +80,7 @@ def published_expert_bookings(spark: SparkSession, warehouse: Warehouse) -> Data
 
 
 def published_member_dim(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return read_published(spark, warehouse.member_dim, MEMBER_DIM)
+    return read_published(spark, published_version(spark, warehouse.member_dim), MEMBER_DIM)
 
 
 def published_member_events(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -109,21 +110,26 @@ def backfill_expert_bookings(spark: SparkSession, source_dir: str, warehouse: Wa
     replace_slices(staged, warehouse.expert_bookings, "academic_year", labels)
 
 
-def _staged_dim(spark: SparkSession, dim: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    staged = read_published(spark, stage(dim, warehouse.staging, name), MEMBER_DIM)
-    require_valid(staged, "member_dim", "contact_id", ["contact_id"])
-    return staged
+def _valid_dim(spark: SparkSession, path: str) -> DataFrame:
+    dim = read_published(spark, path, MEMBER_DIM)
+    require_valid(dim, "member_dim", "contact_id", ["contact_id"])
+    return dim
 
 
 def publish_member_dim(spark: SparkSession, dim: DataFrame, warehouse: Warehouse) -> None:
-    """Validate ``dim`` (unique, non-NULL ``contact_id``) and overwrite the published dimension."""
-    replace_table(_staged_dim(spark, dim, warehouse, "member_dim"), warehouse.member_dim)
+    """Publish ``dim`` as the new dimension if its ``contact_id`` is unique and never NULL.
+
+    Until it is written and validated, and if either fails, readers see the previous one.
+    """
+    version = stage(dim, warehouse.member_dim, "version")
+    _valid_dim(spark, version)
+    publish_version(spark, warehouse.member_dim, version)
 
 
 def refresh_member_dim(
     spark: SparkSession, source_dir: str, warehouse: Warehouse, strict: bool = False
 ) -> None:
-    """Rebuild and overwrite the whole member dimension after validating its key."""
+    """Rebuild and replace the whole member dimension after validating its key."""
     terms = read_input(spark, source_dir, "member_terms")
     publish_member_dim(spark, members.build_member_dim(terms, strict), warehouse)
 
@@ -136,14 +142,13 @@ def merge_member_dim(spark: SparkSession, new: DataFrame, warehouse: Warehouse)
     published copy.
     """
     published = published_member_dim(spark, warehouse)
-    incoming = _staged_dim(spark, new, warehouse, "member_dim_new")
+    incoming = _valid_dim(spark, stage(new, warehouse.staging, "member_dim_new"))
     changes = read_published(
         spark,
         stage(members.member_dim_changes(published, incoming), warehouse.staging, "member_dim_changes"),
         MEMBER_DIM_CHANGES,
     )
-    merged = _staged_dim(spark, members.apply_dim_changes(published, incoming, changes), warehouse, "member_dim")
-    replace_table(merged, warehouse.member_dim)
+    publish_member_dim(spark, members.apply_dim_changes(published, incoming, changes), warehouse)
     return changes
 
 

@@ -4,8 +4,10 @@ Published tables are directories of Parquet files. A table replaced by
 slices (the booking table by ``academic_year``, the fact table by
 ``source_system``) is stored Hive-partitioned on that column, so replacing a
 slice is a static overwrite of one partition directory and readers prune the
-rest. Every publish first writes a staged copy, validates it, and only then
-overwrites the published location from the staged files.
+rest. It is overwritten from a staged, validated copy. A table replaced as a whole
+(the member dimension) keeps each version in a folder of its own: readers see a
+version only once it is written, validated and listed, and those that run meanwhile
+keep the files they began with.
 """
 
 from __future__ import annotations
@@ -66,9 +68,34 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def replace_table(staged: DataFrame, path: str) -> None:
-    """Publish a validated staged table as the whole of ``path``."""
-    write_table(staged, path)
+def _listed_versions(spark: SparkSession, path: str):
+    """The file system of ``path``, the folder that lists its published versions, and their names in order."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_published")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return files, folder, sorted(names)
+
+
+def publish_version(spark: SparkSession, path: str, version_path: str) -> None:
+    """Make the finished folder ``version_path``, inside ``path``, what readers of ``path`` see.
+
+    The data is neither copied nor moved. An empty file named after the version, with a
+    running number in front, is all that is written.
+    """
+    files, folder, names = _listed_versions(spark, path)
+    number = int(names[-1].split(".", 1)[0]) + 1 if names else 1
+    marker = f"{number:012d}.{version_path.rstrip('/').rsplit('/', 1)[1]}"
+    files.mkdirs(folder)
+    files.createNewFile(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, marker))
+
+
+def published_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest published version of ``path``."""
+    names = _listed_versions(spark, path)[2]
+    if not names:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return f"{path.rstrip('/')}/{names[-1].split('.', 1)[1]}"
 
 
 def unescape_partition_value(text: str) -> str | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberpulse.operators.validation import ValidationError
 from memberpulse.plans import pipeline
@@ -66,6 +67,26 @@ def test_null_year_rows_survive_a_refresh(spark):
     assert ids == ["a0", "a1", "a2", "a2", "n1"]
 
 
+def test_dimension_survives_a_failed_write_and_serves_running_readers(spark, golden):
+    warehouse = fresh_warehouse(spark, golden)
+    pipeline.refresh_member_dim(spark, golden, warehouse)
+    running = pipeline.published_member_dim(spark, warehouse)
+    before = snapshot(running)
+    last = max(r.contact_id for r in running.collect())
+    failing = running.withColumn(
+        "contact_id", F.expr(f"IF(contact_id = '{last}', raise_error('disk full'), contact_id)")
+    )
+    with pytest.raises(Exception, match="disk full"):
+        pipeline.publish_member_dim(spark, failing, warehouse)
+    assert snapshot(pipeline.published_member_dim(spark, warehouse)) == before
+    with pytest.raises(ValidationError):
+        pipeline.publish_member_dim(spark, running.union(running), warehouse)
+    assert snapshot(pipeline.published_member_dim(spark, warehouse)) == before
+    pipeline.publish_member_dim(spark, running.where(F.col("contact_id") != last), warehouse)
+    assert len(snapshot(pipeline.published_member_dim(spark, warehouse))) == len(before) - 1
+    assert snapshot(running) == before
+
+
 def test_failed_validation_publishes_nothing(spark, golden):
     warehouse = fresh_warehouse(spark, golden)
     pipeline.monthly_refresh(spark, golden, warehouse, AS_OF, steps=("bookings", "dimension", "facts"))
