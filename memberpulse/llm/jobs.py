@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from memberpulse.llm import toxicity
 from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
-from memberpulse.llm.line_dedup import repeated_lines
+from memberpulse.llm.line_dedup import linked_documents
 from memberpulse.llm.near_duplicates import near_duplicate_classes
 from memberpulse.llm.page_text import extract_main_text
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
@@ -83,13 +83,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_with_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with the lines that repeat earlier ones, and the document they lead to."""
+    """Every document with its class and number of links by shared lines, and the lines that repeat earlier ones."""
     documents = read_table(spark, source_dir, "documents")
-    found = documents.select("doc_id").join(repeated_lines(documents), "doc_id", "left")
+    found = documents.select("doc_id").join(linked_documents(documents), "doc_id", "left")
     return found.selectExpr(
         "doc_id",
-        "coalesce(least(earliest_doc, doc_id), doc_id) AS class_id",
-        "CAST(coalesce(size(removed), 0) AS BIGINT) AS n_links",
+        "coalesce(class_id, doc_id) AS class_id",
+        "coalesce(n_links, 0) AS n_links",
         "coalesce(removed, array()) AS removed_lines",
     )
 

@@ -13,9 +13,12 @@ Documents are ordered by id and lines by number; of two similar lines the later
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberpulse.llm.components import connected_components
 from memberpulse.llm.stored import stored
 
 SIMILARITY = 0.8
@@ -137,9 +140,25 @@ def _similar(pairs: DataFrame, token_sets: DataFrame) -> DataFrame:
     )
 
 
-def _near_matches(lines: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """(line_id, earlier_id) of every different line that is similar to an earlier one."""
-    spark = lines.sparkSession
+class Matches(NamedTuple):
+    """Stored tables of one join: all ``lines``, their ``shared`` tokens, and what was found.
+
+    ``by_pivot`` has the lines that resemble the earliest line with one of their tokens,
+    ``near`` these and all others that are similar to an earlier line (line_id, earlier_id).
+    """
+
+    lines: DataFrame
+    shared: DataFrame
+    token_sets: DataFrame
+    by_pivot: DataFrame
+    near: DataFrame
+
+
+def _matches(documents: DataFrame) -> Matches:
+    """Finds at least one earlier match of every line that has one."""
+    spark = documents.sparkSession
+    lines = _lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
+    prefixes = stored(_prefixes(lines), "line-prefixes")
     shared = stored(_shared_tokens(prefixes), "shared-tokens")
     involved = spark.sql(
         "SELECT line_id, any_value(line) AS line FROM {l} LEFT SEMI JOIN {s} USING (line_id) GROUP BY line_id",
@@ -169,35 +188,107 @@ def _near_matches(lines: DataFrame, prefixes: DataFrame) -> DataFrame:
         s=shared,
         m=matched,
     )
-    return matched.union(_similar(others, token_sets))
+    near = stored(matched.union(_similar(others, token_sets)), "near-lines")
+    return Matches(prefixes, shared, token_sets, matched, near)
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per ``doc_id`` with repeats: the numbers of the lines to remove and where they lead.
+def _line_classes(found: Matches) -> DataFrame:
+    """(node, component) of every line that is similar to a different one; chains are one class.
 
-    Columns: ``doc_id``, ``removed`` (line numbers from 0), ``earliest_doc`` (smallest id of
-    a document that holds an earlier match). Rows that share an id count as one document;
-    rows without id or text have no lines.
+    Lines that matched a pivot have not met their other similar lines yet. They are compared
+    with all earlier ones that share a token, except those already in their class.
     """
-    lines = _lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    prefixes = stored(_prefixes(lines), "line-prefixes")
-    return documents.sparkSession.sql(
+    classes = connected_components(found.near.selectExpr("line_id AS a", "earlier_id AS b"))
+    apart = found.near.sparkSession.sql(
+        f"""
+        WITH placed AS (
+          SELECT s.*, coalesce(c.component, s.line_id) AS class FROM {{s}} s LEFT JOIN {{c}} c ON s.line_id = c.node
+        ),
+        matched AS (SELECT p.* FROM placed p LEFT SEMI JOIN {{m}} m ON p.line_id = m.line_id),
+        meeting AS (
+          SELECT x.token, x.class, y.class AS other
+          FROM (SELECT DISTINCT token, class FROM matched) x JOIN (SELECT DISTINCT token, class FROM placed) y
+          ON x.token = y.token AND x.class != y.class
+        )
+        SELECT DISTINCT o.line_id, e.line_id AS earlier_id
+        FROM meeting t JOIN matched o ON t.token = o.token AND t.class = o.class
+        JOIN placed e ON t.token = e.token AND t.other = e.class AND e.at < o.at AND {_may_match("o", "e")}
+        """,
+        s=found.shared,
+        c=classes,
+        m=found.by_pivot,
+    )
+    more = stored(_similar(apart, found.token_sets), "class-links")
+    if more.isEmpty():
+        return classes
+    return connected_components(found.near.union(more).selectExpr("line_id AS a", "earlier_id AS b"))
+
+
+def _removed(found: Matches) -> DataFrame:
+    return found.lines.sparkSession.sql(
         """
         WITH firsts AS (SELECT line_id, min(struct(doc_id, line_no)) AS at FROM {p} GROUP BY line_id),
-        near AS (
-          SELECT m.line_id, min(f.at) AS at FROM {m} m JOIN firsts f ON m.earlier_id = f.line_id GROUP BY m.line_id
-        ),
         known AS (
-          SELECT f.line_id, f.at.doc_id AS first_doc, f.at.line_no AS first_line, n.at.doc_id AS near_doc
-          FROM firsts f LEFT JOIN near n ON f.line_id = n.line_id
+          SELECT f.line_id, f.at.doc_id AS first_doc, f.at.line_no AS first_line, n.line_id IS NOT NULL AS is_near
+          FROM firsts f LEFT JOIN (SELECT DISTINCT line_id FROM {m}) n ON f.line_id = n.line_id
         )
-        SELECT l.doc_id, array_sort(collect_set(l.line_no)) AS removed, min(least(k.near_doc, k.first_doc)) AS earliest_doc
+        SELECT l.doc_id, array_sort(collect_set(l.line_no)) AS removed
         FROM {p} l JOIN known k ON l.line_id = k.line_id
-        WHERE k.near_doc IS NOT NULL OR l.doc_id != k.first_doc OR l.line_no != k.first_line
+        WHERE k.is_near OR l.doc_id != k.first_doc OR l.line_no != k.first_line
         GROUP BY l.doc_id
         """,
-        m=_near_matches(lines, prefixes),
-        p=prefixes,
+        m=found.near,
+        p=found.lines,
+    )
+
+
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, removed) of every document with repeats: the numbers of the lines to remove, from 0.
+
+    Rows that share an id count as one document; rows without id or text have no lines.
+    """
+    return _removed(_matches(documents))
+
+
+def linked_documents(documents: DataFrame) -> DataFrame:
+    """(doc_id, class_id, n_links, removed) of every document that shares a line or repeats its own.
+
+    Lines that are alike form a class, and a document has one link for each class and each
+    other document with a line of it. ``class_id`` is the smallest id among all documents that
+    links lead to, directly or through others. Links are counted, never listed: each document
+    is tied to the first one of a line class only.
+    """
+    spark = documents.sparkSession
+    found = _matches(documents)
+    ties = stored(
+        spark.sql(
+            """
+            WITH held AS (
+              SELECT DISTINCT l.doc_id, coalesce(c.component, l.line_id) AS class
+              FROM {l} l LEFT JOIN {c} c ON l.line_id = c.node
+            ),
+            classes AS (
+              SELECT class, min(doc_id) AS first_doc, count(*) AS n_docs FROM held GROUP BY class HAVING count(*) > 1
+            )
+            SELECT doc_id, first_doc, sum(n_docs - 1) AS n_links FROM held JOIN classes USING (class)
+            GROUP BY doc_id, first_doc
+            """,
+            l=found.lines,
+            c=_line_classes(found),
+        ),
+        "document-ties",
+    )
+    return spark.sql(
+        """
+        WITH named AS (SELECT component, min(node) AS class_id FROM {c} GROUP BY component),
+        linked AS (SELECT doc_id, sum(n_links) AS n_links FROM {t} GROUP BY doc_id)
+        SELECT doc_id, coalesce(n.class_id, doc_id) AS class_id, coalesce(l.n_links, 0) AS n_links, r.removed
+        FROM linked l FULL JOIN {r} r USING (doc_id)
+        LEFT JOIN {c} c ON doc_id = c.node LEFT JOIN named n ON c.component = n.component
+        """,
+        c=connected_components(ties.selectExpr("doc_id AS a", "first_doc AS b")),
+        t=ties,
+        r=_removed(found),
     )
 
 
@@ -208,7 +299,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     which no word is left go.
     """
     found = documents.select(F.struct("*").alias("document"), "doc_id").join(
-        repeated_lines(documents).select("doc_id", "removed"), "doc_id", "left"
+        repeated_lines(documents), "doc_id", "left"
     )
     text = F.expr(
         r"IF(removed IS NULL, document.text, array_join(filter(split(document.text, '\n'), "
