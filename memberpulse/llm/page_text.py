@@ -1,7 +1,7 @@
 """Main text of web pages by a consensus of each host's pages.
 
-Pages of one host share their templates. Every page proposes the container with the most
-running text, named by its path of tags and classes without digits; the path that most
+Pages of one host share their templates. Every page proposes the container that holds all
+of its article, named by its path of tags and classes without digits; the path that most
 pages of a host propose is then used to extract all of them. Only pages without that path
 fall back to their own best container.
 """
@@ -9,6 +9,7 @@ fall back to their own best container.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -56,7 +57,7 @@ class Element:
         above = parent.path if parent else ""
         if tag in CONTAINERS and tag != "body":
             found = _CLASS.search(attributes)
-            classes = re.sub(r"\d+", "", next(filter(None, found.groups()), "") if found else "").split()
+            classes = re.sub(r"[\d/]+", "", next(filter(None, found.groups()), "") if found else "").split()
             self.path, self.container = f"{above}/{'.'.join([tag, *sorted(classes)])}", self
         else:
             self.path, self.container = above, parent.container if parent else self
@@ -109,15 +110,30 @@ def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
 
 
 def best_path(found: list[tuple[Element, str, int]]) -> str | None:
-    """Path of the container with most running text; half of a text counts one container further out."""
+    """Path of the container that holds the whole article.
+
+    That is the outermost ``article`` or ``main`` around the container with most running text
+    (half of a text counts one container further out), or else the innermost container of
+    all running text.
+    """
     scores: Counter[str] = Counter()
+    running = []
     for element, text, linked in found:
         if not element.aside:
             inner = element.container
             scores[inner.path] += len(text) - linked
             if inner.parent:
                 scores[inner.parent.container.path] += (len(text) - linked) / 2
-    return max(scores, key=lambda path: (scores[path], path)) if scores else None
+            if 2 * linked < len(text):
+                running.append(inner.path.split("/"))
+    if not scores:
+        return None
+    best = max(scores, key=lambda path: (scores[path], path))
+    steps = best.split("/")
+    for place, step in enumerate(steps):
+        if step.split(".")[0] in ("article", "main"):
+            return "/".join(steps[: place + 1])
+    return "/".join(os.path.commonprefix(running)) if running else best
 
 
 def _within(path: str, outer: str) -> bool:

@@ -26,6 +26,15 @@ def test_articles_are_extracted_by_their_hosts_path(spark):
     assert (found[5], found[6], found[7]) == ("", "plain & short", "")
 
 
+def test_articles_in_several_containers_stay_whole():
+    lead, body = "<p>Lead words of the text.</p>", "<p>Body with many more words than the lead has.</p>"
+    parts = f'<div class="lead">{lead}</div><div class="wrap"><div class="body">{body}</div></div>'
+    for outer in ("article", "div"):
+        page = f"<body><nav>Menu</nav><{outer}>{parts}</{outer}><footer>(c)</footer></body>"
+        path = page_text.best_path(list(page_text.blocks(page)))
+        assert page_text.main_text(page, path) == "Lead words of the text.\nBody with many more words than the lead has."
+
+
 def test_archives_read_back_in_chunks(spark, monkeypatch):
     large = "é\r\nWARC/1.1\r\n" * 200_000
     rows = [(1, "u", large), (2, "u", large), (3, None, None), (4, "a\nb", "small"), (5, "u", "small"), (2, "u", large)]
