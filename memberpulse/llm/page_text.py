@@ -29,6 +29,9 @@ ASIDE_WORDS = {
     "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "share", "sharing", "sidebar",
     "social", "sponsored", "subscribe",
 }
+#: Elements that hold the article whatever their class, and first parts of names such as ``site-header``.
+NEVER_ASIDE = {"html", "body", "main", "article"}
+PLACES = {"bottom", "global", "main", "page", "site", "top"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 BLOCKS = CONTAINERS | ASIDE | {
     "address", "blockquote", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -45,6 +48,12 @@ _NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a class or id says what its element is, as ``cookie-notice`` does and ``no-sidebar`` does not."""
+    first, *others = re.split(r"[_-]+", name.strip("_-"))
+    return first in ASIDE_WORDS or (first in PLACES and len(others) == 1 and others[0] in ASIDE_WORDS)
+
+
 class Element:
     """An open block element: its generalised path, and whether it lies outside the article."""
 
@@ -52,8 +61,9 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
-        names = [n for found in _NAMED.findall(attributes) for n in re.split(r"[\s_-]+", "".join(found).lower())]
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or not ASIDE_WORDS.isdisjoint(names)
+        names = [n for found in _NAMED.findall(attributes) for n in "".join(found).lower().split()]
+        named = tag not in NEVER_ASIDE and any(map(_names_aside, names))
+        self.aside = bool(parent and parent.aside) or tag in ASIDE or named
         above = parent.path if parent else ""
         if tag in CONTAINERS and tag != "body":
             found = _CLASS.search(attributes)

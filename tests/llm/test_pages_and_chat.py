@@ -35,6 +35,13 @@ def test_articles_in_several_containers_stay_whole():
         assert page_text.main_text(page, path) == "Lead words of the text.\nBody with many more words than the lead has."
 
 
+def test_layout_classes_do_not_hide_the_article():
+    page = """<body class="single no-sidebar"><div class="site-header">Top</div><div class="content with-header">
+    <article class="social-science"><p>All of the text.</p></article></div><div class="cookie-notice">We use them</div>"""
+    assert page_text.main_text(page, None) == "All of the text."
+    assert page_text.main_text(page, "") == "All of the text."
+
+
 def test_archives_read_back_in_chunks(spark, monkeypatch):
     large = "é\r\nWARC/1.1\r\n" * 200_000
     rows = [(1, "u", large), (2, "u", large), (3, None, None), (4, "a\nb", "small"), (5, "u", "small"), (2, "u", large)]
