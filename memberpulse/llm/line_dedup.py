@@ -7,7 +7,9 @@ are compared; lengths and places in the order rule out most pairs before both to
 sets are compared in full. Rare tokens first means that a phrase which occurs
 everywhere hardly ever brings two lines together.
 
-Lines of fewer than five words are left alone: such phrases repeat by nature.
+A line of fewer than five words has one token made of them all, so it repeats only lines
+of equal words. In scripts without spaces every character counts as a word. Lines without
+words, such as blank ones and rules, stay.
 Documents are ordered by id and lines by number; of two similar lines the later one goes.
 """
 
@@ -26,14 +28,20 @@ SIMILARITY = 0.8
 BUCKET_BITS = 16
 
 _GRAM = "xxhash64(w, get(words, i + 1), get(words, i + 2), get(words, i + 3), get(words, i + 4))"
-_TOKENS = f"array_distinct(slice(transform(words, (w, i) -> {_GRAM}), 1, size(words) - 4))"
+_TOKENS = f"array_distinct(slice(transform(words, (w, i) -> {_GRAM}), 1, greatest(size(words) - 4, 1)))"
 
-
-_WORDS = r"explode(array(array_remove(split(lower(line), '[^\\p{L}\\p{N}]+'), ''))) AS words"
+#: Characters of scripts that put no spaces between words, as ranges: Java looks up script names slowly.
+_UNSPACED = r"[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]"
+_BETWEEN = r"[^\\p{L}\\p{M}\\p{N}]+"
+_SPLIT = (
+    f"IF(line RLIKE '{_UNSPACED}', split(lower(line), '{_BETWEEN}|(?<={_UNSPACED})|(?={_UNSPACED})'), "
+    f"split(lower(line), '{_BETWEEN}'))"
+)
+_WORDS = f"explode(array(array_remove({_SPLIT}, ''))) AS words"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, words, line_id) of every line with five words or more.
+    """(doc_id, line_no, line, words, line_id) of every line with words.
 
     ``line_id`` is a hash of all words: lines with equal words are one line. Words come
     from a generator, since a plain expression could be moved into the functions that
@@ -41,7 +49,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """
     return documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)").selectExpr(
         "*", _WORDS
-    ).where("size(words) >= 5").selectExpr("*", "xxhash64(words) AS line_id")
+    ).where("size(words) > 0").selectExpr("*", "xxhash64(words) AS line_id")
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
