@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of Parquet tables, each ``job(spark, source_dir) -> DataFrame``.
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url,
-html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic). Tokenizer
+html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings``
+(vec_id, embedding). Tokenizer
 files are looked up in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -17,10 +18,13 @@ from memberpulse.llm.byte_bpe import Codec
 from memberpulse.llm.decontamination import leak_finder
 from memberpulse.llm.line_dedup import linked_documents
 from memberpulse.llm.near_duplicates import near_duplicate_classes
+from memberpulse.llm.neighbours import nearest_vectors
 from memberpulse.llm.page_text import extract_main_text
 from memberpulse.llm.quality_ledger import BASE, MEASURES, STANDARD, build_ledger, passes
+from memberpulse.llm.spelling import spelling_forms, vocabulary_of, words_in
 from memberpulse.llm.token_counts import token_counter
 from memberpulse.llm.web_archive import read_archives, with_revisits, write_archives
+from memberpulse.llm.whitening import fit_whitening, whitener
 
 #: Context length that ``document_token_counts`` compares with, in tokens.
 CONTEXT_TOKENS = 1024
@@ -128,3 +132,42 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         (F.col("score") >= toxicity.threshold(model, F.col("lang"))).alias("toxic_for_language"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's value in each leading component, with its distance from the mean.
+
+    One row per usable vector and component. ``deviation`` is NULL where it exceeds a long.
+    """
+    vectors = read_table(spark, source_dir, "embeddings")
+    model = fit_whitening(vectors, "embedding")
+    if model is None:
+        columns = "n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], f"vec_id bigint, component int, {columns}")
+    explained = ", ".join(f"{share!r}D" for share in model.explained.tolist())
+    return (
+        vectors.select("vec_id", whitener(model)("embedding").alias("found"))
+        .where("found IS NOT NULL")
+        .selectExpr("vec_id", "found.deviation", "posexplode(found.whitened) AS (place, whitened)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{model.n}L AS n",
+            "try_cast(deviation AS BIGINT) AS deviation",
+            "whitened",
+            f"array({explained})[place] AS explained",
+            f"{model.identity_error!r}D AS identity_error",
+        )
+    )
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    found = nearest_vectors(vectors, "vec_id", "embedding", "vec_id % 20 = 0", 20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every frequent word of the documents with its more frequent form, if it looks like a variant."""
+    return spelling_forms(vocabulary_of(words_in(read_table(spark, source_dir, "documents"))))
