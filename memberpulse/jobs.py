@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from memberpulse.functions.academic import AcademicYear
 from memberpulse.operators.identity import email_owner_lookup as _email_owner_lookup
 from memberpulse.operators.identity import shared_member_emails as _shared_member_emails
-from memberpulse.plans import activity, bookings, kpis, likelihood, members, pipeline, reports
-from memberpulse.sources.tables import read_input
+from memberpulse.plans import activity, bookings, engagement, kpis, likelihood, members, pipeline, reports
+from memberpulse.sources.tables import publish_table, read_input, read_table
 from memberpulse.sources.workspace import fresh_dir
 
 # The moment the monthly run is evaluated at (local wall-clock time).
@@ -65,6 +65,13 @@ def build_member_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.published_member_dim(spark, warehouse)
 
 
+def member_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every past state of each member's record, with the terms it was current, and return it."""
+    warehouse = pipeline.Warehouse(fresh_dir(spark, "warehouse"))
+    pipeline.publish_member_dim_history(spark, source_dir, warehouse)
+    return read_table(spark, warehouse.member_dim_history)
+
+
 def rejected_member_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM rows the dimension skips (no contact, no season, unreadable year), so the export can be fixed."""
     return members.rejected_member_terms(_table(spark, source_dir, "member_terms"))
@@ -234,13 +241,20 @@ def monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All seven KPIs of the monthly dashboard as one long table.
 
-    Runs the full refresh into a new warehouse and computes every KPI from
+    Runs the full refresh into a new warehouse, which computes every KPI from
     the tables it published, so all seven see the same dimension and facts
     and the fact table is built once.
     """
     warehouse = _new_warehouse(spark, source_dir)
-    result = pipeline.monthly_refresh(spark, source_dir, warehouse, AS_OF)
-    return pipeline.kpi_report_table(result.kpis)
+    pipeline.monthly_refresh(spark, source_dir, warehouse, AS_OF)
+    return read_table(spark, warehouse.kpi_report)
+
+
+def refresh_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each step of a full refresh read, left out, could not read and published."""
+    warehouse = _new_warehouse(spark, source_dir)
+    pipeline.monthly_refresh(spark, source_dir, warehouse, AS_OF)
+    return read_table(spark, warehouse.run_report)
 
 
 def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,3 +421,24 @@ def activation_likelihood_model(spark: SparkSession, source_dir: str) -> DataFra
     """This year's new members scored by their likelihood of activating within 30 days."""
     dim, facts = _dim_and_facts(spark, source_dir)
     return likelihood.activation_likelihood(dim, facts, AS_OF)
+
+
+def venture_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity per team account and academic year, credited to the team a member was in at the time."""
+    return engagement.venture_engagement(
+        _table(spark, source_dir, "member_terms"), member_events(spark, source_dir), AS_OF
+    )
+
+
+def activity_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each join-month cohort that is active in each month since joining."""
+    dim, facts = _dim_and_facts(spark, source_dir)
+    return engagement.activity_retention_by_cohort(dim, facts, AS_OF)
+
+
+def active_members_any_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a sketch of active members per month and source, and count every span of months from these."""
+    warehouse = pipeline.Warehouse(fresh_dir(spark, "warehouse"))
+    dim, facts = _dim_and_facts(spark, source_dir)
+    publish_table(engagement.activity_sketches(dim, facts, AS_OF), warehouse.activity_sketches)
+    return engagement.active_members_any_span(read_table(spark, warehouse.activity_sketches))

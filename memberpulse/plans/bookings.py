@@ -81,6 +81,20 @@ def clean_all_expert_bookings(raw: DataFrame) -> DataFrame:
     return sql(raw.sparkSession, _cleaned_sql("start_local_from_slot IS NOT NULL"), raw=raw)
 
 
+# Text fields of the export that are parsed, with what they are parsed to.
+PARSED_FIELDS = (
+    ("graduation_year", lenient_int("graduation_year")),
+    ("start_iso_no_tz_from_slot", iso_text_timestamp("start_iso_no_tz_from_slot")),
+    ("end_iso_no_tz_from_slot", iso_text_timestamp("end_iso_no_tz_from_slot")),
+)
+
+
+def unreadable_row(as_of) -> str:
+    """SQL condition: a row of the academic year of ``as_of`` with text that is present but unreadable."""
+    unreadable = " OR ".join(f"({c} <> '' AND {parsed} IS NULL)" for c, parsed in PARSED_FIELDS)
+    return f"{in_academic_year('start_local_from_slot', AcademicYear.containing(as_of))} AND ({unreadable})"
+
+
 def unreadable_booking_fields(raw: DataFrame, as_of) -> DataFrame:
     """Rows of the year's export whose graduation year or slot times could not be read.
 
@@ -89,14 +103,9 @@ def unreadable_booking_fields(raw: DataFrame, as_of) -> DataFrame:
     is present but unreadable is.
     """
     year = AcademicYear.containing(as_of)
-    checks = [
-        ("graduation_year", lenient_int("graduation_year")),
-        ("start_iso_no_tz_from_slot", iso_text_timestamp("start_iso_no_tz_from_slot")),
-        ("end_iso_no_tz_from_slot", iso_text_timestamp("end_iso_no_tz_from_slot")),
-    ]
     problems = ", ".join(
         f"CASE WHEN {c} <> '' AND {parsed} IS NULL THEN named_struct('field', '{c}', 'value', {c}) END"
-        for c, parsed in checks
+        for c, parsed in PARSED_FIELDS
     )
     return sql(
         raw.sparkSession,
@@ -130,30 +139,6 @@ def refreshed_expert_bookings(stored: DataFrame, raw: DataFrame, as_of) -> DataF
     )
 
 
-def backfilled_expert_bookings(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The booking table after rebuilding every academic year the export holds.
-
-    Years the export no longer holds (and NULL-year rows) are kept as stored.
-    The set of years is a handful of labels; the anti-join against it is
-    broadcast by AQE once its size is known.
-    """
-    cols = ", ".join(BOOKING_COLUMNS)
-    return sql(
-        raw.sparkSession,
-        f"""
-        WITH years AS (
-          SELECT DISTINCT {academic_year_label('start_local_from_slot')} AS academic_year
-          FROM {{raw}} WHERE start_local_from_slot IS NOT NULL
-        )
-        SELECT {cols} FROM {{stored}} s LEFT ANTI JOIN years y ON s.academic_year = y.academic_year
-        UNION ALL
-        {_cleaned_sql('start_local_from_slot IS NOT NULL')}
-        """,
-        stored=stored,
-        raw=raw,
-    )
-
-
 def raw_bookings_by_academic_year(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Per academic year (NULL included): export rows and bookings next to stored ones."""
     counts = ("export_rows", "export_bookings", "stored_rows", "stored_bookings")

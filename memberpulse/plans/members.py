@@ -135,6 +135,40 @@ def build_member_dim(member_terms: DataFrame, strict: bool = False) -> DataFrame
     )
 
 
+def member_dim_history(member_terms: DataFrame) -> DataFrame:
+    """Every state the member dimension went through, one row per member and term.
+
+    A row holds what ``build_member_dim`` gives from the terms up to ``valid_from``, and was
+    current until ``valid_until``, the member's next term (NULL for the latest). Both are term
+    ordinals. Terms are picked within (member, term), so repeats of one member are combined
+    before the shuffle; the first term's facts then run along the member's few terms.
+    """
+    first_cols = [(c, _SOURCE.get(c, c)) for c in FIRST_TERM_COLUMNS]
+    last_cols = [(c, _SOURCE.get(c, c)) for c in LAST_TERM_COLUMNS]
+    earliest = first_row(["unix_date(join_date)", *[e for _, e in first_cols]], first_cols)
+    latest = first_row([descending("unix_date(join_date)"), *[e for _, e in last_cols]], last_cols)
+    picks = {c: f"f.row.{c}" for c in FIRST_TERM_COLUMNS} | {c: f"l.row.{c}" for c in LAST_TERM_COLUMNS}
+    picks["full_name"] = full_name("l.row.first_name", "l.row.last_name")
+    select = ", ".join(f"{picks[c]} AS {c}" for c in DIM_COLUMNS if c != "contact_id")
+    return sql(
+        member_terms.sparkSession,
+        f"""
+        SELECT contact_id, valid_from, valid_until, {select}
+        FROM (
+          SELECT contact_id, l, CAST(ordinal AS BIGINT) AS valid_from,
+                 CAST(lead(ordinal) OVER terms AS BIGINT) AS valid_until, first_value(f) OVER terms AS f
+          FROM (
+            SELECT contact_id, ordinal, {earliest} AS f, {latest} AS l
+            FROM ({normalized_terms_sql()})
+            GROUP BY contact_id, ordinal
+          )
+          WINDOW terms AS (PARTITION BY contact_id ORDER BY ordinal)
+        )
+        """,
+        member_terms=member_terms,
+    )
+
+
 def rejected_member_terms(member_terms: DataFrame) -> DataFrame:
     """Every input row the dimension build skips, with why, repeats kept."""
     return sql(

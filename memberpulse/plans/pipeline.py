@@ -1,12 +1,14 @@
 """The re-runnable monthly refresh.
 
 Steps run in a fixed order -- bookings, dimension, facts, KPIs -- each reading
-what the earlier steps published, all with one ``as_of``. Every step stages
-its result, validates the staged copy and only then replaces published data,
-so a data error leaves the published tables as they were. A failing step
-stops the run; earlier steps stay published and re-running (or resuming from
-the failed step) converges to the same tables as one clean run, because
-every publish is an overwrite of whole tables or whole slices.
+what the earlier steps published, all with one ``as_of``. Every step writes its
+result as a new version, validates it and only then publishes it, all slices at
+once. A step that fails, even while it writes, leaves readers the previous tables
+in full. It stops the run; earlier steps stay published and re-running (or resuming
+from the failed step) converges to the same tables as one clean run.
+
+Next to the tables, a refresh publishes the fields of the export that it could not
+read, the KPI values, and after a full run a report of rows read and published.
 
 Steps do not cascade: rebuilding only the dimension leaves the stored facts'
 ``student_id`` as they were until the facts step runs again.
@@ -25,14 +27,15 @@ from memberpulse.operators.validation import require_valid
 from memberpulse.plans import activity, bookings, kpis, members
 from memberpulse.schemas import EXPERT_BOOKINGS, MEMBER_DIM, MEMBER_DIM_CHANGES, MEMBER_EVENTS
 from memberpulse.sources.tables import (
+    publish_slices,
+    publish_table,
     publish_version,
     published_version,
     read_input,
     read_published,
-    replace_slices,
+    read_slices,
     stage,
-    staged_slices,
-    write_table,
+    stage_slices,
 )
 
 STEPS = ("bookings", "dimension", "facts", "kpis")
@@ -64,19 +67,40 @@ class Warehouse:
     def member_events(self) -> str:
         return self.path("member_events")
 
+    @property
+    def member_dim_history(self) -> str:
+        return self.path("member_dim_history")
+
+    @property
+    def unreadable_booking_fields(self) -> str:
+        return self.path("unreadable_booking_fields")
+
+    @property
+    def activity_sketches(self) -> str:
+        return self.path("activity_sketches")
+
+    @property
+    def kpi_report(self) -> str:
+        return self.path("kpi_report")
+
+    @property
+    def run_report(self) -> str:
+        return self.path("run_report")
+
     @property
     def staging(self) -> str:
         return self.path("_staging")
 
 
 def init_warehouse(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
-    """Publish the previously stored booking table into ``warehouse``, partitioned by year."""
+    """Publish the previously stored booking table into ``warehouse``, in slices by year."""
     stored = read_input(spark, source_dir, "expert_bookings")
-    write_table(stored, warehouse.expert_bookings, partition_by="academic_year")
+    version = stage_slices(stored, warehouse.expert_bookings, "academic_year")
+    publish_slices(spark, warehouse.expert_bookings, version)
 
 
 def published_expert_bookings(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return read_published(spark, warehouse.expert_bookings, EXPERT_BOOKINGS)
+    return read_slices(spark, warehouse.expert_bookings, EXPERT_BOOKINGS)
 
 
 def published_member_dim(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -84,30 +108,29 @@ def published_member_dim(spark: SparkSession, warehouse: Warehouse) -> DataFrame
 
 
 def published_member_events(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return read_published(spark, warehouse.member_events, MEMBER_EVENTS)
+    return read_slices(spark, warehouse.member_events, MEMBER_EVENTS)
 
 
 def refresh_expert_bookings(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_of) -> None:
-    """Replace the academic year of ``as_of`` in the published booking table."""
+    """Replace the academic year of ``as_of`` in the published booking table.
+
+    What could not be read of the year's export is published first, in a table of its own.
+    """
     raw = read_input(spark, source_dir, "expert_bookings_raw")
-    label = AcademicYear.containing(as_of).label
-    staged_path = stage(
-        bookings.clean_expert_bookings(raw, as_of), warehouse.staging, "expert_bookings", "academic_year"
+    publish_table(bookings.unreadable_booking_fields(raw, as_of), warehouse.unreadable_booking_fields)
+    version = stage_slices(
+        bookings.clean_expert_bookings(raw, as_of), warehouse.expert_bookings, "academic_year"
     )
-    staged = read_published(spark, staged_path, EXPERT_BOOKINGS)
-    replace_slices(staged, warehouse.expert_bookings, "academic_year", [label])
+    publish_slices(spark, warehouse.expert_bookings, version, [AcademicYear.containing(as_of).label])
 
 
 def backfill_expert_bookings(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
     """Rebuild every academic year present in the export; other years stay as stored."""
     raw = read_input(spark, source_dir, "expert_bookings_raw")
-    staged_path = stage(
-        bookings.clean_all_expert_bookings(raw), warehouse.staging, "expert_bookings", "academic_year"
+    version = stage_slices(
+        bookings.clean_all_expert_bookings(raw), warehouse.expert_bookings, "academic_year"
     )
-    staged = read_published(spark, staged_path, EXPERT_BOOKINGS)
-    # The year labels the staged files hold: one per academic year, a few dozen at most.
-    labels = sorted(v for v in staged_slices(staged, "academic_year") if v is not None)
-    replace_slices(staged, warehouse.expert_bookings, "academic_year", labels)
+    publish_slices(spark, warehouse.expert_bookings, version)
 
 
 def _valid_dim(spark: SparkSession, path: str) -> DataFrame:
@@ -152,12 +175,15 @@ def merge_member_dim(spark: SparkSession, new: DataFrame, warehouse: Warehouse)
     return changes
 
 
-def refresh_member_events(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
-    """Rebuild the fact table from the published bookings and dimension.
+def publish_member_events(spark: SparkSession, facts: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the facts of all three feeds at once, if their keys are valid; other sources stay."""
+    version = stage_slices(facts, warehouse.member_events, "source_system")
+    require_valid(read_published(spark, version, MEMBER_EVENTS), "member_events", "event_key", FACT_REQUIRED)
+    publish_slices(spark, warehouse.member_events, version, FEED_SOURCES)
 
-    All three feeds are staged and validated together before any source's
-    slice is replaced; slices of other sources stay untouched.
-    """
+
+def refresh_member_events(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
+    """Rebuild the fact table from the published bookings and dimension."""
     facts = activity.build_member_events(
         read_input(spark, source_dir, "scheduler_bookings"),
         published_expert_bookings(spark, warehouse),
@@ -165,10 +191,59 @@ def refresh_member_events(spark: SparkSession, source_dir: str, warehouse: Wareh
         read_input(spark, source_dir, "calendar_events"),
         published_member_dim(spark, warehouse),
     )
-    staged_path = stage(facts, warehouse.staging, "member_events", partition_by="source_system")
-    staged = read_published(spark, staged_path, MEMBER_EVENTS)
-    require_valid(staged, "member_events", "event_key", FACT_REQUIRED)
-    replace_slices(staged, warehouse.member_events, "source_system", FEED_SOURCES)
+    publish_member_events(spark, facts, warehouse)
+
+
+def publish_run_report(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_of) -> None:
+    """Publish what a full refresh at ``as_of`` read, left out, could not read and published.
+
+    One row per step and source. Rows are counted in the inputs and in the published versions,
+    mostly from file footers or a column or two. Counters kept while writing would count rows
+    twice when a lost executor's tasks run again.
+    """
+    published = {
+        tag: f"coalesce((SELECT n FROM facts WHERE source_system = '{tag}'), 0L)" for tag in FEED_SOURCES
+    }
+    names = ("expert_bookings_raw", "member_terms", "scheduler_bookings", "event_attendees", "calendar_events")
+    report = sql(
+        spark,
+        f"""
+        WITH facts AS (SELECT source_system, count(*) AS n FROM {{facts}} GROUP BY source_system),
+        registrations AS (SELECT event_id, count(*) AS n FROM {{event_attendees}} GROUP BY event_id)
+        SELECT 'bookings' AS step, 'expert_bookings_raw' AS source, count(*) AS rows_read,
+               count_if(start_local_from_slot IS NULL) AS rows_left_out,
+               count_if({bookings.unreadable_row(as_of)}) AS rows_unreadable,
+               (SELECT count(*) FROM {{expert_bookings}}
+                WHERE academic_year = '{AcademicYear.containing(as_of).label}') AS rows_published
+        FROM {{expert_bookings_raw}}
+        UNION ALL
+        SELECT 'dimension', 'member_terms', count(*), (SELECT count(*) FROM {{rejected}}), 0L,
+               (SELECT count(*) FROM {{member_dim}})
+        FROM {{member_terms}}
+        UNION ALL
+        SELECT 'facts', 'scheduler_bookings', count(*), 0L, 0L, {published[activity.SCHEDULER[0]]}
+        FROM {{scheduler_bookings}}
+        UNION ALL
+        SELECT 'facts', 'expert_bookings', count(*), 0L, 0L, {published[activity.EXPERT[0]]}
+        FROM {{expert_bookings}}
+        UNION ALL
+        SELECT 'facts', 'event_attendees', coalesce(sum(n), 0L), coalesce(sum(IF(id IS NULL, n, 0L)), 0L), 0L,
+               {published[activity.REGISTRATION[0]]}
+        FROM registrations LEFT JOIN (SELECT DISTINCT id FROM {{calendar_events}}) ON event_id = id
+        """,
+        rejected=members.rejected_member_terms(read_input(spark, source_dir, "member_terms")),
+        facts=published_member_events(spark, warehouse),
+        expert_bookings=published_expert_bookings(spark, warehouse),
+        member_dim=published_member_dim(spark, warehouse),
+        **{name: read_input(spark, source_dir, name) for name in names},
+    )
+    publish_table(report, warehouse.run_report)
+
+
+def publish_member_dim_history(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
+    """Publish every past state of the member dimension."""
+    history = members.member_dim_history(read_input(spark, source_dir, "member_terms"))
+    publish_table(history, warehouse.member_dim_history)
 
 
 def kpi_report(dim: DataFrame, facts: DataFrame, as_of) -> dict[str, DataFrame]:
@@ -231,7 +306,8 @@ def monthly_refresh(
     """Run the chosen steps in the fixed order; the first failure stops the run.
 
     ``as_of`` is fixed once (local wall-clock time) and shared by every step.
-    The KPI step returns lazy DataFrames over the published tables.
+    The KPI step publishes the values of all KPIs and returns each as a DataFrame
+    over the published tables. A run of all steps ends with its report.
     """
     chosen = set(steps)
     unknown = chosen - set(STEPS)
@@ -249,4 +325,7 @@ def monthly_refresh(
         result.kpis = kpi_report(
             published_member_dim(spark, warehouse), published_member_events(spark, warehouse), moment
         )
+        publish_table(kpi_report_table(result.kpis), warehouse.kpi_report)
+    if chosen == set(STEPS):
+        publish_run_report(spark, source_dir, warehouse, moment)
     return result

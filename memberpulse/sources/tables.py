@@ -1,17 +1,19 @@
 """Reading inputs and publishing tables.
 
-Published tables are directories of Parquet files. A table replaced by
-slices (the booking table by ``academic_year``, the fact table by
-``source_system``) is stored Hive-partitioned on that column, so replacing a
-slice is a static overwrite of one partition directory and readers prune the
-rest. It is overwritten from a staged, validated copy. A table replaced as a whole
-(the member dimension) keeps each version in a folder of its own: readers see a
-version only once it is written, validated and listed, and those that run meanwhile
-keep the files they began with.
+A published table is a folder. Every write goes to a new version folder inside it, which
+readers see only once it is written, validated and listed in ``_published``; readers that
+run meanwhile keep the files they began with, and a write that fails changes nothing.
+
+A table replaced by slices (the booking table by academic year, the fact table by source)
+has one folder per slice in each version. A version lists the folders of all slices that
+make up the table, its own and those it took over from the version before. So several slices
+are replaced at once or not at all, and no data is written twice. Only one job may publish a
+table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable
@@ -19,14 +21,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from memberpulse.functions.academic import sql_string
 from memberpulse.schemas import INPUT_SCHEMAS, select_list
 
-# Characters Spark escapes in partition directory names (as %XX).
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
-
-# Directory name Spark uses for a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# File in a version folder that lists the folder of every slice.
+SLICES_FILE = "_slices.json"
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,32 +38,8 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a published (possibly partitioned) table with its declared schema.
-
-    Passing the schema keeps partition values as text (``2025-2026`` is never
-    inferred as a number) and avoids a schema-inference pass over the files.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    # Partition columns come back last; restore the declared order.
-    return df.select(*schema.fieldNames())
-
-
-def escape_partition_value(value: str | None) -> str:
-    if value is None:
-        return NULL_PARTITION
-    return "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES else ch for ch in value)
-
-
-def partition_path(table: str, column: str, value: str | None) -> str:
-    return f"{table.rstrip('/')}/{column}={escape_partition_value(value)}"
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite ``path`` with ``df`` (partitioned on ``partition_by`` when given)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    """Read a folder of published or staged rows with its declared schema, without inferring one."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _listed_versions(spark: SparkSession, path: str):
@@ -98,63 +72,88 @@ def published_version(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{names[-1].split('.', 1)[1]}"
 
 
-def unescape_partition_value(text: str) -> str | None:
-    if text == NULL_PARTITION:
-        return None
-    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+def _slice_name(value: str | None) -> str:
+    """A slice's name in paths; keeps ``''`` and NULL apart."""
+    return "null" if value is None else f"is {value}"
+
 
+def stage_slices(df: DataFrame, path: str, column: str) -> str:
+    """Write ``df`` as a new version of the table at ``path``, a folder per value of ``column``."""
+    version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+    name = f"IF(`{column}` IS NULL, 'null', concat('is ', `{column}`)) AS slice"
+    df.selectExpr("*", name).write.partitionBy("slice").parquet(version)
+    return version
 
-def staged_slices(staged: DataFrame, column: str) -> set[str | None]:
-    """Values of ``column`` present in a staged table partitioned on it, from its file listing."""
-    marker = f"/{column}="
-    values = set()
-    for path in staged.inputFiles():
-        if marker in path:
-            values.add(unescape_partition_value(path.split(marker, 1)[1].split("/", 1)[0]))
-    return values
 
+def _written_slices(spark: SparkSession, version: str) -> dict[str, str]:
+    """Folder by name of the slices written in ``version``, relative to the table's folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()]
+    parent = version.rstrip("/").rsplit("/", 1)[1]
+    return {
+        re.sub("%([0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), name.split("=", 1)[1]): f"{parent}/{name}"
+        for name in names
+        if name.startswith("slice=")
+    }
 
-def replace_slices(
-    staged: DataFrame, path: str, column: str, values: Iterable[str]
-) -> None:
-    """Replace the slices ``column = value`` of the partitioned table at ``path``.
 
-    ``staged`` is a validated staged table partitioned on ``column``. All
-    listed slices that have staged rows are rewritten by one write with
-    dynamic partition overwrite; listed slices without staged rows are
-    overwritten with no rows, so they end up empty rather than stale. Slices
-    not listed are never touched. A failure here can only come from storage,
-    not from the data; re-running the publish repairs it.
+def slice_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folder by name of every published slice of the table at ``path``; none before its first version."""
+    names = _listed_versions(spark, path)[2]
+    if not names:
+        return {}
+    jvm = spark.sparkContext._jvm
+    listing = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{names[-1].split('.', 1)[1]}/{SLICES_FILE}")
+    stream = listing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(listing)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_slices(spark: SparkSession, path: str, version: str, values: Iterable[str | None] | None = None) -> None:
+    """Make the slices in ``version`` the table's new ones, all at once.
+
+    ``values`` are the slices to replace, those that the version has by default. Listed slices
+    without rows in it end up empty. All other slices stay as they are.
     """
-    values = list(values)
-    present = staged_slices(staged, column)
-    keep = [v for v in values if v in present]
-    if keep:
-        wanted = ", ".join(sql_string(v) for v in keep)
-        rows = staged.sparkSession.sql(
-            f"SELECT * FROM {{staged}} WHERE `{column}` IN ({wanted})", staged=staged
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
-        )
-    data_cols = ", ".join(f"`{c}`" for c in staged.columns if c != column)
-    empty = staged.sparkSession.sql(f"SELECT {data_cols} FROM {{staged}} WHERE false", staged=staged)
-    for value in values:
-        if value not in present:
-            empty.write.mode("overwrite").parquet(partition_path(path, column, value))
-
-
-def stage(df: DataFrame, staging_root: str, name: str, partition_by: str | None = None) -> str:
+    written = _written_slices(spark, version)
+    replaced = set(written) if values is None else {_slice_name(v) for v in values}
+    if not set(written) <= replaced:
+        raise ValueError(f"{version} has rows of other slices than {sorted(replaced)}")
+    kept = {name: folder for name, folder in slice_folders(spark, path).items() if name not in replaced}
+    listing = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version.rstrip('/')}/{SLICES_FILE}")
+    stream = listing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(listing, True)
+    stream.write(bytearray(json.dumps(kept | written).encode()))
+    stream.close()
+    publish_version(spark, path, version)
+
+
+def read_slices(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All published slices of the table at ``path``."""
+    folders = [f"{path.rstrip('/')}/{folder}" for folder in slice_folders(spark, path).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def publish_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the whole new content of the table at ``path``."""
+    publish_version(df.sparkSession, path, stage(df, path, "version"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest published version of a table that is replaced as a whole."""
+    return spark.read.parquet(published_version(spark, path))
+
+
+def stage(df: DataFrame, staging_root: str, name: str) -> str:
     """Write ``df`` to a fresh staging directory and return its path.
 
     Staging cuts the lineage of an expensive plan (the scan, match and rank
     run once) and gives validation and publishing the same immutable rows.
     """
     path = f"{staging_root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    write_table(df, path, partition_by)
+    df.write.parquet(path)
     return path
 
 

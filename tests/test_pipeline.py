@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from memberpulse.operators.validation import ValidationError
 from memberpulse.plans import pipeline
 from memberpulse.schemas import INPUT_SCHEMAS, MEMBER_EVENTS
-from memberpulse.sources.tables import read_published, replace_slices, stage
+from memberpulse.sources.tables import publish_slices, stage_slices
 from tests.golden import TABLES, ts, write_tables
 
 AS_OF = "2026-06-30 12:00:00"
@@ -104,8 +104,7 @@ def test_other_sources_survive_and_steps_do_not_cascade(spark, golden):
     legacy = spark.createDataFrame(
         [("legacy_1", "legacy", "1", "booking", None, None, None, ts("2020-01-01 00:00:00"), None)], MEMBER_EVENTS
     )
-    staged = read_published(spark, stage(legacy, warehouse.staging, "legacy", "source_system"), MEMBER_EVENTS)
-    replace_slices(staged, warehouse.member_events, "source_system", ["legacy"])
+    publish_slices(spark, warehouse.member_events, stage_slices(legacy, warehouse.member_events, "source_system"))
     pipeline.monthly_refresh(spark, golden, warehouse, AS_OF, steps=("bookings", "dimension", "facts"))
     facts = {r.event_key: r.student_id for r in pipeline.published_member_events(spark, warehouse).collect()}
     assert "legacy_1" in facts and facts["oncehub_1"] == "C1"
