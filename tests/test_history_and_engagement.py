@@ -38,8 +38,8 @@ def snapshot(df):
 def test_a_failed_write_leaves_all_slices_as_they_were(spark, refreshed):
     before = snapshot(pipeline.published_member_events(spark, refreshed))
     facts = pipeline.published_member_events(spark, refreshed).withColumn("booker_name", F.lit("new"))
-    failing = facts.repartition(16).withColumn(
-        "event_type", F.expr("IF(spark_partition_id() = 15, raise_error('disk full'), event_type)")
+    failing = facts.repartition(4).withColumn(
+        "event_type", F.expr("IF(spark_partition_id() = 3, raise_error('disk full'), event_type)")
     )
     with pytest.raises(Exception, match="disk full"):
         pipeline.publish_member_events(spark, failing, refreshed)
