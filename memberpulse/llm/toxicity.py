@@ -51,12 +51,17 @@ def word_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each followed by padding that no window reaches across."""
+    """All texts in one array, each followed by padding as long as a window, and where each begins."""
     gap = np.zeros(max(WIDTHS), np.int32)
     starts = np.cumsum([0, *(len(t) + len(gap) for t in texts[:-1])])
     return np.concatenate([part for t in texts for part in (t, gap)]), starts
 
 
+def _ends(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the padding after each text begins."""
+    return np.append(starts[1:], len(words)) - max(WIDTHS)
+
+
 @dataclass
 class TextCNN:
     embedding: np.ndarray
@@ -72,14 +77,15 @@ class TextCNN:
         return self
 
     def pooled(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Strongest response of every filter in every text."""
+        """Strongest response of every filter in every text, over the windows that begin inside it."""
+        bounds = np.stack([starts, _ends(words, starts)], axis=1).ravel()
         found = []
         for width, tables in zip(WIDTHS, self.tables, strict=True):
             n = len(words) - width + 1
             response = tables[0][words[:n]]
             for shift in range(1, width):
                 response += tables[shift][words[shift : shift + n]]
-            found.append(np.maximum.reduceat(response, starts, axis=0))
+            found.append(np.maximum.reduceat(response, bounds, axis=0)[::2])
         return np.concatenate(found, axis=1)
 
     def logits(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -120,7 +126,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, see
         for begin in range(0, len(order), 128):
             chosen = order[begin : begin + 128]
             words, starts = _padded([texts[i] for i in chosen])
-            ends = np.append(starts[1:], len(words) - max(WIDTHS) + 1)
+            ends = _ends(words, starts)
             gradients = [np.zeros_like(p) for p in parameters]
             model.prepare()
             places, strongest = [], []
