@@ -9,7 +9,6 @@ fall back to their own best container.
 from __future__ import annotations
 
 import html
-import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -19,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from memberpulse.llm.stored import stored
+
 #: Elements whose content is never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "select"}
-#: Elements that are not part of an article, and words in a class or id that say the same.
+#: Elements that are not part of an article, and words in a class or id that say the same. An
+#: article's own ``header`` holds its headline and belongs to it.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -29,9 +31,14 @@ ASIDE_WORDS = {
     "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "share", "sharing", "sidebar",
     "social", "sponsored", "subscribe",
 }
-#: Elements that hold the article whatever their class, and first parts of names such as ``site-header``.
-NEVER_ASIDE = {"html", "body", "main", "article"}
+#: What else a name such as ``site-header`` or ``share-buttons`` may say, before and after those words.
 PLACES = {"bottom", "global", "main", "page", "site", "top"}
+PARTS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "container", "form", "icons", "inner", "items",
+    "links", "list", "message", "posts", "section", "signup", "slot", "stories", "thread", "unit", "widget", "wrapper",
+}
+#: Elements that hold the article, or text of their own, whatever they are called.
+NEVER_ASIDE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 BLOCKS = CONTAINERS | ASIDE | {
     "address", "blockquote", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -40,42 +47,86 @@ BLOCKS = CONTAINERS | ASIDE | {
 }
 #: Elements without content; their tags open nothing.
 EMPTY = {"hr"}
+#: Elements nested deeper lie beside each other, as in browsers.
+DEEPEST = 500
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S
-)
-_NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_OPENING = re.compile(r"<(?:(/?[a-zA-Z])|[!?/])")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+_OTHER_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?/][^>]*>", re.S)
+_ID = re.compile(r"""\bid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def _names_aside(name: str) -> bool:
-    """Whether a class or id says what its element is, as ``cookie-notice`` does and ``no-sidebar`` does not."""
-    first, *others = re.split(r"[_-]+", name.strip("_-"))
-    return first in ASIDE_WORDS or (first in PLACES and len(others) == 1 and others[0] in ASIDE_WORDS)
+    """Whether a class or id says what its element is, as ``site-header`` does and ``share-price`` does not."""
+    first, *others = [part for part in re.split(r"[_\-\d]+", name) if part] or [""]
+    if first in PLACES and others:
+        first, *others = others
+    return first in ASIDE_WORDS and all(part in PARTS or part in ASIDE_WORDS for part in others)
 
 
-class Element:
-    """An open block element: its generalised path, and whether it lies outside the article."""
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, slash, name, attributes) of every tag, comments and the like without a name.
+
+    Where a quote is never closed, tags end at the next ``>`` from there on.
+    """
+    pattern, last = _TAG, page.rfind(">")
+    opening = _OPENING.search(page)
+    while opening:
+        start = opening.start()
+        if not opening.group(1):
+            found = _OTHER_TAG.match(page, start) if start < last or page.startswith("<!--", start) else None
+        elif start > last:
+            return
+        else:
+            found = pattern.match(page, start)
+            if not found:
+                pattern = _PLAIN_TAG
+                found = pattern.match(page, start)
+        if found:
+            slash, name, attributes = found.groups() if opening.group(1) else ("", "", "")
+            yield start, found.end(), slash, name.lower(), attributes
+        opening = _OPENING.search(page, found.end() if found else start + 1)
 
-    __slots__ = ("aside", "container", "parent", "path", "tag")
+
+class Element:
+    """An open block element: its container, and whether it lies outside the article."""
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
-        names = [n for found in _NAMED.findall(attributes) for n in "".join(found).lower().split()]
+        self.depth = parent.depth + 1 if parent else 0
+        held = bool(parent and parent.inside)
+        self.inside = held or tag in ("article", "main")
+        found = _CLASS.search(attributes) if attributes else None
+        self.classes = next(filter(None, found.groups()), "") if found else ""
+        names = self.classes.lower().split()
+        if attributes and not held and (own := _ID.search(attributes)):  # inside an article, ids come from headings
+            names += "".join(filter(None, own.groups())).lower().split()
         named = tag not in NEVER_ASIDE and any(map(_names_aside, names))
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or named
-        above = parent.path if parent else ""
-        if tag in CONTAINERS and tag != "body":
-            found = _CLASS.search(attributes)
-            classes = re.sub(r"[\d/]+", "", next(filter(None, found.groups()), "") if found else "").split()
-            self.path, self.container = f"{above}/{'.'.join([tag, *sorted(classes)])}", self
-        else:
-            self.path, self.container = above, parent.container if parent else self
+        self.aside = bool(parent and parent.aside) or (tag in ASIDE and not (held and tag == "header")) or named
+        contains = tag in CONTAINERS and tag != "body"
+        self.container = self if contains or not parent else parent.container
+        self.known_path = None if parent else ""
+
+    @property
+    def path(self) -> str:
+        """Tags and classes, without digits, of the containers down to this one."""
+        element, below = self.container, []
+        while element.known_path is None:
+            below.append(element)
+            element = element.parent.container
+        path = element.known_path
+        for element in reversed(below):
+            classes = re.sub(r"[\d/]+", "", element.classes).split() if element.classes else []
+            path = element.known_path = f"{path}/{'.'.join([element.tag, *sorted(classes)])}"
+        return path
 
 
 def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
     """The text blocks of a page in order: enclosing element, text, and characters in links."""
     current = Element("html", "", None)
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = place = 0
     in_link = False
@@ -86,14 +137,16 @@ def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
         parts.append(part)
         linked += len(part) * in_link
 
-    while found := _TAG.search(page, place):
-        if found.start() > place:
-            text(page[place : found.start()])
-        place = found.end()
-        closing, tag, attributes = found.group(1), (found.group(2) or "").lower(), found.group(3)
+    for start, end, closing, tag, attributes in _tags(page):
+        if start < place:  # inside an element that holds no text
+            continue
+        if start > place:
+            text(page[place:start])
+        place = end
         if tag in RAW and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, place)
-            place = end.end() if end else len(page)
+            if not attributes.endswith("/"):
+                raw_end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, place)
+                place = raw_end.end() if raw_end else len(page)
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -104,13 +157,20 @@ def blocks(page: str) -> Iterator[tuple[Element, str, int]]:
                 yield current, joined, linked
             parts, linked = [], 0
             if closing:
-                element = current
-                while element.parent and element.tag != tag:
-                    element = element.parent
-                current = element.parent or current
-            elif tag not in EMPTY:
+                if opened[tag]:
+                    while current.tag != tag:
+                        opened[current.tag] -= 1
+                        current = current.parent
+                    opened[tag] -= 1
+                    current = current.parent
+            elif tag not in EMPTY and not attributes.endswith("/"):
                 if current.tag == "p" and current.parent:  # a block ends an open paragraph
+                    opened["p"] -= 1
+                    current = current.parent
+                if current.depth == DEEPEST:
+                    opened[current.tag] -= 1
                     current = current.parent
+                opened[tag] += 1
                 current = Element(tag, attributes, current)
     if place < len(page):
         text(page[place:])
@@ -127,7 +187,7 @@ def best_path(found: list[tuple[Element, str, int]]) -> str | None:
     all running text.
     """
     scores: Counter[str] = Counter()
-    running = []
+    running = None
     for element, text, linked in found:
         if not element.aside:
             inner = element.container
@@ -135,7 +195,9 @@ def best_path(found: list[tuple[Element, str, int]]) -> str | None:
             if inner.parent:
                 scores[inner.parent.container.path] += (len(text) - linked) / 2
             if 2 * linked < len(text):
-                running.append(inner.path.split("/"))
+                running = inner.path if running is None else running
+                while not _within(inner.path, running):
+                    running = running.rpartition("/")[0]
     if not scores:
         return None
     best = max(scores, key=lambda path: (scores[path], path))
@@ -143,7 +205,7 @@ def best_path(found: list[tuple[Element, str, int]]) -> str | None:
     for place, step in enumerate(steps):
         if step.split(".")[0] in ("article", "main"):
             return "/".join(steps[: place + 1])
-    return "/".join(os.path.commonprefix(running)) if running else best
+    return best if running is None else running
 
 
 def _within(path: str, outer: str) -> bool:
@@ -186,12 +248,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "page_id", "url", "html", r"lower(regexp_extract(coalesce(url, ''), '^[A-Za-z]+://([^/:?#]+)', 1)) AS host"
     )
     votes = hosted.select("host", proposed_path("html").alias("path"))
-    return spark.sql(
+    elected = spark.sql(
         """
-        WITH votes AS (SELECT host, path, count(*) AS n FROM {v} WHERE path IS NOT NULL GROUP BY host, path),
-        elected AS (SELECT host, max(struct(n, path)).path AS path FROM votes GROUP BY host)
-        SELECT page_id, url, html, path FROM {p} LEFT JOIN elected USING (host)
+        WITH votes AS (SELECT host, path, count(*) AS n FROM {v} WHERE path IS NOT NULL GROUP BY host, path)
+        SELECT host, max(struct(n, path)).path AS path FROM votes GROUP BY host
         """,
         v=votes,
-        p=hosted,
+    )
+    # The size of a stored table is known, so pages stay where they are while it fits in memory.
+    return spark.sql(
+        "SELECT page_id, url, html, path FROM {p} LEFT JOIN {e} USING (host)", p=hosted, e=stored(elected, "host-paths")
     ).select("page_id", "url", text_at("html", "path").alias("text"))
