@@ -24,12 +24,14 @@ from memberpulse.llm.edit_distance import best_end, pattern_masks
 
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.1
-#: Items of fewer words are not searched for: such phrases occur in any text.
-LEAST_WORDS = 5
+#: Items of fewer words must occur exactly, as whole words.
+WORDS_TO_EDIT = 5
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 1 << 25
 
 _OTHER_SIGNS = re.compile(r"[\W_]+")
+#: Characters of scripts without spaces between words; each counts as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 LEAKS = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int>>"
 
@@ -38,12 +40,19 @@ def normalised(text: str | None) -> str:
     return _OTHER_SIGNS.sub(" ", (text or "").lower()).strip()
 
 
+def _begins_word(text: str, place: int) -> bool:
+    """Whether a word can begin at ``place`` of a normalised text, or the one before it end there."""
+    around = text[max(place - 1, 0) : place + 1]
+    return len(around) < 2 or " " in around or bool(_UNSPACED.search(around))
+
+
 class Item:
     """One benchmark text with its pieces and the stretches that verify a hit."""
 
     def __init__(self, item_id: int, text: str, edit_rate: float) -> None:
         self.item_id, self.text = item_id, text
-        self.budget = int(len(text) * edit_rate)
+        self.exact = text.count(" ") + 1 + len(_UNSPACED.findall(text)) < WORDS_TO_EDIT
+        self.budget = 0 if self.exact else int(len(text) * edit_rate)
         count = self.budget + 1
         self.bounds = [len(text) * i // count for i in range(count + 1)]
         self.prepared: dict[tuple[int, int], dict] = {}
@@ -65,8 +74,9 @@ class Item:
     def verify(self, text: str, piece: int, hit: int) -> tuple[int, int, int] | None:
         """(edits, start, end) of the item around a piece that occurs at ``hit``, if within budget."""
         at = hit - self.bounds[piece]  # where the item would begin without edits
-        if text.startswith(self.text, max(at, 0)) and at >= 0:
-            return 0, at, at + len(self.text)
+        if at >= 0 and text.startswith(self.text, at):
+            end = at + len(self.text)
+            return None if self.exact and not (_begins_word(text, at) and _begins_word(text, end)) else (0, at, end)
         low, high, stretches = 0, len(self.bounds) - 1, []
         while high - low > 1:
             stretches.append((low, high))
@@ -115,16 +125,16 @@ class ItemSearch:
                 "first_word": text.count(" ", 0, start),
                 "n_words": text.count(" ", start, end) + 1,
             }
-            for item_id, (edits, start, end) in sorted(best.items())
+            for item_id, (edits, start, end) in sorted(best.items(), key=lambda found: (found[0] is None, found[0]))
         ]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """Benchmark items in blocks of bounded size, read one partition at a time."""
     block, held = [], 0
-    for item_id, text in benchmark.where("item_id IS NOT NULL").select("item_id", "text").toLocalIterator():
+    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         text = normalised(text)
-        if text.count(" ") + 1 < LEAST_WORDS:
+        if not text:
             continue
         block.append((item_id, text))
         held += len(text)
@@ -142,7 +152,8 @@ def leak_finder(benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> Callable[
     size, each searched for in one pass. The result is an array of (item_id, edits,
     first_word, n_words), places counted in words of the text; it is empty for NULL and
     empty texts. Of an item that occurs more than once, the place with fewest edits is
-    given. Items without id or with fewer than ``LEAST_WORDS`` words are left out.
+    given. Items of fewer than ``WORDS_TO_EDIT`` words are found as whole words only, without
+    edits. Items without id share one row, with the id NULL; items without words are in no text.
     """
     context = benchmark.sparkSession.sparkContext
     searches = [_search(context.broadcast(block), edit_rate) for block in _blocks(benchmark)]
