@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
@@ -42,6 +43,26 @@ def test_layout_classes_do_not_hide_the_article():
     assert page_text.main_text(page, "") == "All of the text."
 
 
+def test_nothing_inside_an_article_is_lost_by_its_name():
+    # Made up: names that begin like those of menus and adverts, next to real ones.
+    page = """<div id="related">Other pages</div><article><header><h1>Headline</h1></header><p>First words of the text.</p>
+    <h2 id="related-work">Related work</h2><h2 id="social-impact">Impact</h2><p class="share-price">Prices rose.</p>
+    <div class="social-science">Studies</div><svg/><hr/><p>Last words.</p><div class="share-buttons">Share</div>
+    <div class="ad">Buy</div><ul class="related-posts"><li>More</li></ul><footer>(c)</footer></article>"""
+    wanted = "Headline|First words of the text.|Related work|Impact|Prices rose.|Studies|Last words."
+    assert page_text.main_text(page, None).split("\n") == wanted.split("|")
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    pages = ["<div>" * 100_000 + "end", '<a ">" ' * 80_000, "<p>x" * 50_000, "<div>x</span>" * 40_000, "<" * 500_000,
+             "<b title='x>" * 50_000, "<svg " * 100_000]
+    for page in pages:
+        began = time.process_time()
+        page_text.main_text(page, None)
+        assert time.process_time() - began < 10
+    assert page_text.main_text("a < b <3 </ x> <!-- y", None) == "a < b <3"
+
+
 def test_archives_read_back_in_chunks(spark, monkeypatch):
     large = "é\r\nWARC/1.1\r\n" * 200_000
     rows = [(1, "u", large), (2, "u", large), (3, None, None), (4, "a\nb", "small"), (5, "u", "small"), (2, "u", large)]
@@ -89,3 +110,12 @@ def test_classifier_learns_and_scores_odd_texts(spark):
     odd = spark.createDataFrame([("",), (None,), ("w1 " * 50_000,)], "text string")
     assert all(0 <= r[0] <= 1 for r in odd.select(score(odd.text)).collect())
     assert toxicity.fit(labelled.where("toxic = 0")) is None
+
+
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    random_numbers = np.random.default_rng(2)
+    texts = [random_numbers.integers(1, toxicity.BUCKETS, n).astype(np.int32) for n in (0, 1, 2, 3, 50, 1, 0, 7, 400)]
+    model = toxicity.train(texts, np.array([0, 1, 0, 1, 0, 1, 0, 1, 0.0]), epochs=1)
+    alone = np.concatenate([model.logits([text]) for text in texts])
+    assert np.allclose(model.logits(texts), alone, atol=1e-12)
+    assert np.allclose(model.logits(texts[::-1]), alone[::-1], atol=1e-12)
