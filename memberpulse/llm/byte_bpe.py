@@ -25,9 +25,10 @@ NEVER = np.iinfo(np.int32).max
 #: Longer pieces (in bytes) are merged one by one with a heap: a matrix row would take
 #: as many rounds as the piece has merges.
 LONGEST_ROW = 512
-#: Characters of text handled at once, and distinct pieces a worker remembers.
-BATCH_CHARS = 1 << 22
-REMEMBERED = 800_000
+#: Characters of text handled at once, and distinct pieces a worker remembers, and their characters.
+BATCH_CHARS = 1 << 20
+REMEMBERED = 300_000
+REMEMBERED_CHARS = 1 << 23
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -83,21 +84,31 @@ class PairTable:
         return found
 
 
+class TokenBytes:
+    """The bytes that each token stands for."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ends = np.cumsum([len(t) for t in tokens])
+        self.lengths = np.diff(self.ends, prepend=0)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that a run of token ids stands for."""
+        lengths = self.lengths[ids]
+        return gather(self.bytes, self.ends[ids] - lengths, lengths)
+
+
 class ByteBPE:
-    """Encodes and decodes by a table of token ranks; special tokens are plain text."""
+    """Encodes by a table of token ranks; special tokens are plain text."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.pairs = PairTable(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
-        size = max(ranks.values()) + 1
-        tokens = [b""] * size
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.token_ends = np.cumsum([len(t) for t in tokens])
-        self.token_lengths = np.diff(self.token_ends, prepend=0)
         self._restart()
 
     def _restart(self) -> None:
@@ -204,7 +215,7 @@ class ByteBPE:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text's ids end."""
-        if self.index.size > REMEMBERED:
+        if self.index.size > REMEMBERED or self.index.chars > REMEMBERED_CHARS:
             self._restart()
         numbers = [self.index.numbers(text) for text in texts]
         self._encode_fresh()
@@ -213,11 +224,6 @@ class ByteBPE:
         bounds = np.cumsum([len(own) for own in numbers])
         return gather(self.flat, self.starts[pieces], self.lengths[pieces]), ends[bounds - 1]
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that a run of token ids stands for."""
-        lengths = self.token_lengths[ids]
-        return gather(self.token_bytes, self.token_ends[ids] - lengths, lengths)
-
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenates the slices ``flat[start : start + length]``."""
@@ -252,12 +258,12 @@ class Codec:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = ByteBPE(read_ranks(shipped.value))
+            tokens = TokenBytes(read_ranks(shipped.value))
             for batch in batches:
                 out = []
                 for row in batch:
                     ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int32)
-                    out.append(bpe.decode(ids).tobytes())
+                    out.append(tokens.decode(ids).tobytes())
                 yield pa.array(out, pa.binary())
 
         self._encode, self._decode = encode, decode

@@ -51,7 +51,7 @@ class PieceIndex:
     """
 
     def __init__(self) -> None:
-        self.size = 0
+        self.size = self.chars = 0
         self.fresh: list[str] = []
         self.first = PieceTable(self._add)
         self.later = PieceTable(lambda piece: self._add(" " + piece))
@@ -59,6 +59,7 @@ class PieceIndex:
     def _add(self, text: str) -> int:
         self.fresh.append(text)
         self.size += 1
+        self.chars += len(text)
         return self.size - 1
 
     def numbers(self, text: str, cautious: bool = False) -> list[int]:

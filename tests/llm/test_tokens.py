@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from memberpulse.llm.byte_bpe import LONGEST_ROW, ByteBPE, Codec, read_ranks
+from memberpulse.llm.byte_bpe import LONGEST_ROW, ByteBPE, Codec, TokenBytes, read_ranks
 from memberpulse.llm.token_counts import token_counter
 from memberpulse.llm.token_pieces import SPLIT_PATTERN
 
@@ -40,7 +40,8 @@ def test_encoding_equals_the_library():
     ids, ends = own.encode(texts)
     found = np.split(ids, ends[:-1])
     assert [f.tolist() for f in found] == library.encode_ordinary_batch(texts)
-    assert [own.decode(f).tobytes().decode() for f in found] == texts
+    tokens = TokenBytes(ranks)
+    assert [tokens.decode(f).tobytes().decode() for f in found] == texts
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
