@@ -198,6 +198,36 @@ def trailing_active_members(facts: DataFrame, dim: DataFrame, as_of, days: int =
     )
 
 
+def _active_around_sql(days: int, shift: int, condition: str = "event_at IS NOT NULL") -> str:
+    """SQL for (day, active_members) of every day that some member's activity reaches.
+
+    An active day reaches ``days`` days, the first of them ``shift`` days later. A member's
+    days that touch or overlap are one stretch, which counts where it begins and ends only.
+    So rows don't grow with ``days``, and adding up changes day by day gives the members of
+    each. The sums run over one row per day, whatever the number of members.
+    """
+    return f"""
+        SELECT explode(sequence(day, date_sub(next_day, 1))) AS day, active_members FROM (
+          SELECT day, sum(change) OVER (ORDER BY day) AS active_members, lead(day) OVER (ORDER BY day) AS next_day
+          FROM (
+            SELECT day, sum(change) AS change FROM (
+              SELECT inline(array(
+                struct(IF(coalesce(date_add(before, {days}) >= day, false), NULL, day) AS day, 1L AS change),
+                struct(IF(coalesce(after <= date_add(day, {days}), false), NULL, date_add(day, {days})) AS day, -1L AS change)
+              )) FROM (
+                SELECT date_add(day, {shift}) AS day,
+                       date_add(lag(day) OVER own, {shift}) AS before, date_add(lead(day) OVER own, {shift}) AS after
+                FROM (
+                  SELECT DISTINCT student_id, CAST(event_at AS DATE) AS day
+                  FROM ({population_facts_sql(condition)})
+                ) WINDOW own AS (PARTITION BY student_id ORDER BY day)
+              )
+            ) WHERE day IS NOT NULL GROUP BY day
+          )
+        ) WHERE active_members > 0
+    """
+
+
 def daily_trailing_active_members(
     spark: SparkSession,
     facts: DataFrame,
@@ -208,32 +238,20 @@ def daily_trailing_active_members(
 ) -> DataFrame:
     """For each day d from ``start_date`` to the date of ``as_of``: members active in the ``days`` days ending with d.
 
-    Each distinct (member, active day) is spread over the ``days`` windows
-    that contain it -- a fixed fan-out, not a pairing of rows -- and counted
-    per window. Days without activity come from a generated calendar.
+    Days without activity come from a generated calendar.
     """
-    first = date_lit(start_date)
-    last = date_lit(parse_as_of(as_of))
+    first = parse_as_of(start_date)
+    last = parse_as_of(as_of)
+    reached = _window(
+        dt.datetime(first.year, first.month, first.day) - dt.timedelta(days=int(days) - 1),
+        dt.datetime(last.year, last.month, last.day, 23, 59, 59, 999999),
+    )
     return sql(
         spark,
         f"""
-        WITH active_days AS (
-          SELECT DISTINCT student_id, CAST(event_at AS DATE) AS day
-          FROM ({population_facts_sql('event_at IS NOT NULL')})
-        ),
-        counted AS (
-          SELECT activity_day, count(DISTINCT student_id) AS active_members FROM (
-            SELECT student_id, explode(sequence(day, date_add(day, {int(days) - 1}))) AS activity_day
-            FROM active_days
-            WHERE day BETWEEN date_sub({first}, {int(days) - 1}) AND {last}
-          ) WHERE activity_day BETWEEN {first} AND {last}
-          GROUP BY activity_day
-        ),
-        calendar AS (
-          SELECT explode(sequence({first}, {last})) AS activity_day
-        )
         SELECT c.activity_day, CAST(coalesce(n.active_members, 0) AS BIGINT) AS active_members
-        FROM calendar c LEFT JOIN counted n ON c.activity_day = n.activity_day
+        FROM (SELECT explode(sequence({date_lit(first)}, {date_lit(last)})) AS activity_day) c
+        LEFT JOIN ({_active_around_sql(int(days), 0, reached)}) n ON c.activity_day = n.day
         """,
         facts=facts,
         dim=dim,
@@ -353,21 +371,11 @@ def most_active_members(facts: DataFrame, dim: DataFrame, as_of, top: int = 20)
 def sliding_active_members(facts: DataFrame, dim: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """For every day d, population members with a fact in ``[d 00:00, d + days 00:00)``.
 
-    Only windows holding at least one such fact appear. Each distinct
-    (member, active day) opens ``days`` windows -- a fixed fan-out -- which
-    are then counted per window start.
+    Only windows holding at least one such fact appear.
     """
     return sql(
         dim.sparkSession,
-        f"""
-        SELECT window_start, CAST(count(DISTINCT student_id) AS BIGINT) AS active_members FROM (
-          SELECT student_id, explode(sequence(date_sub(day, {int(days) - 1}), day)) AS window_start
-          FROM (
-            SELECT DISTINCT student_id, CAST(event_at AS DATE) AS day
-            FROM ({population_facts_sql('event_at IS NOT NULL')})
-          )
-        ) GROUP BY window_start
-        """,
+        f"SELECT day AS window_start, active_members FROM ({_active_around_sql(int(days), 1 - int(days))})",
         facts=facts,
         dim=dim,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import defaultdict
 
@@ -186,3 +187,21 @@ def test_span_counts_are_close_to_exact_ones(spark, small_dir):
             for last in ordered[first:]:
                 seen |= active[last, source]
                 assert found[ordered[first], last, source] == pytest.approx(len(seen), rel=0.05)
+
+
+def test_daily_and_sliding_counts_equal_counting_each_window(spark, tiny_dir):
+    dim, facts = jobs.member_dim(spark, tiny_dir), jobs.member_events(spark, tiny_dir)
+    population = {r[0] for r in dim.where(members.in_population("school_1")).select("contact_id").collect()}
+    rows = facts.where("event_at IS NOT NULL").select("student_id", "event_at").collect()
+    active = {(r.student_id, r.event_at.date()) for r in rows if r.student_id in population}
+    for days in (1, 2, 30):
+        windows = defaultdict(set)
+        for member, day in active:
+            for back in range(days):
+                windows[day - dt.timedelta(days=back)].add(member)
+        sliding = {r.window_start: r.active_members for r in kpis.sliding_active_members(facts, dim, days).collect()}
+        assert sliding == {start: len(found) for start, found in windows.items()}
+        daily = kpis.daily_trailing_active_members(spark, facts, dim, AS_OF, "2026-01-15", days).collect()
+        assert len(daily) == 167
+        for row in daily:
+            assert row.active_members == len(windows.get(row.activity_day - dt.timedelta(days=days - 1), ()))
