@@ -13,9 +13,11 @@ from memberpulse.functions.academic import academic_year_label
 from memberpulse.functions.cleaning import hours_between, month_start, normalize_email
 from memberpulse.operators.identity import offers_sql
 from memberpulse.operators.query import sql
+from memberpulse.operators.similar_names import closest_names, name_key
 from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans import activity
-from memberpulse.sources.workspace import shared_root
+from memberpulse.sources.tables import stage
+from memberpulse.sources.workspace import fresh_dir, shared_root
 
 # Target accuracy of percentile_approx: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -346,39 +348,45 @@ def stale_member_links(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     )
 
 
-def _name_key(expr: str) -> str:
-    """Case-, spacing- and order-insensitive form of a person's name (NULL when blank)."""
-    tokens = f"array_sort(split(trim(regexp_replace(lower({expr}), '\\\\s+', ' ')), ' '))"
-    return f"nullif(array_join({tokens}, ' '), '')"
-
-
 def name_based_member_matching(dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """Unmatched facts linked to the one member whose name is the booker's name.
+    """Unmatched facts linked to the one member whose name is closest to the booker's.
 
-    Names are compared ignoring case, extra spaces and word order; a name
-    held by several members links nobody, so every link is unambiguous. It is
-    an equi-join on the name key (salted, as a common booker name can be
-    hot), never a pairing of candidates.
+    Names are compared ignoring case, extra spaces and word order, and may differ by a typing
+    error or two. A name held by several members, or as close to another one, links nobody.
+    ``similarity`` is the share of the longer name's letters that need no edit. Distinct names
+    are compared first; the facts then join on the booker's name, salted, as one can be hot.
     """
-    names = f"""
-        SELECT name_key, min(contact_id) AS contact_id FROM (
-          SELECT contact_id, {_name_key('full_name')} AS name_key FROM {{dim}}
-        ) WHERE name_key IS NOT NULL
-        GROUP BY name_key HAVING count(DISTINCT contact_id) = 1
+    spark = dim.sparkSession
+    unmatched = sql(
+        spark,
+        f"""
+        SELECT event_key, source_system, booker_name, booker_email_norm, event_at, {name_key('booker_name')} AS name
+        FROM {{facts}} WHERE student_id IS NULL
+        """,
+        facts=facts,
+    )
+    # Read twice below: stored, the facts are built once.
+    unmatched = spark.read.parquet(stage(unmatched, fresh_dir(spark, "names"), "unmatched"))
+    members = sql(
+        spark,
+        f"""
+        SELECT name, min(contact_id) AS contact_id, count(DISTINCT contact_id) AS holders
+        FROM (SELECT contact_id, {name_key('full_name')} AS name FROM {{dim}}) WHERE name IS NOT NULL GROUP BY name
+        """,
+        dim=dim,
+    )
+    links = """
+        SELECT c.name, m.contact_id, 1 - edits / greatest(char_length(c.name), char_length(closest)) AS similarity
+        FROM {closest} c JOIN {members} m ON c.closest = m.name WHERE ties = 1 AND holders = 1
     """
     return sql(
-        dim.sparkSession,
+        spark,
         f"""
-        WITH unmatched AS (
-          SELECT event_key, source_system, booker_name, booker_email_norm, event_at,
-                 {_name_key('booker_name')} AS name_key
-          FROM {{facts}} WHERE student_id IS NULL
-        )
         SELECT u.event_key, u.source_system, u.booker_name, u.booker_email_norm, u.event_at,
-               n.contact_id AS matched_contact_id
-        FROM unmatched u JOIN ({replicated(names)}) n
-          ON u.name_key = n.name_key AND {salt(('u.event_key',))} = n.salt
+               l.contact_id AS matched_contact_id, CAST(l.similarity AS DOUBLE) AS similarity
+        FROM {{unmatched}} u JOIN ({replicated(links)}) l ON u.name = l.name AND {salt(('u.event_key',))} = l.salt
         """,
-        dim=dim,
-        facts=facts,
+        unmatched=unmatched,
+        members=members,
+        closest=closest_names(unmatched, members),
     )

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from memberpulse import jobs
+from memberpulse.operators.similar_names import LONG_NAME, closest_names
 from memberpulse.operators.identity import EMAIL_FIELDS
 
 
@@ -134,8 +135,40 @@ def test_name_matching_equals_brute_force(spark, small_dir):
         k = key(r.booker_name)
         if k in unique:
             want[r.event_key] = unique[k]
-    got = {r.event_key: r.matched_contact_id for r in jobs.name_based_member_matching(spark, small_dir).collect()}
+    links = jobs.name_based_member_matching(spark, small_dir).collect()
+    got = {r.event_key: r.matched_contact_id for r in links if r.similarity == 1}
     assert got == want and got
+    assert {r.event_key for r in links if r.similarity < 1}.isdisjoint(want)
+
+
+def test_closest_names_equal_comparing_all(spark):
+    import random
+
+    pick = random.Random(4)
+    known = ["".join(pick.choices("abcé ", k=pick.randint(1, 24))) for _ in range(150)] + ["ann", "ann"]
+    asked = [None, "an", "zzz"]
+    for name in known:
+        for _ in range(pick.randint(0, 3)):
+            at = pick.randint(0, len(name))
+            name = name[:at] + pick.choice(["", "b", "x"]) + name[at + pick.randint(0, 1) :]
+        asked.append(name)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    expected = {}
+    for name in set(asked) - {None, ""}:
+        found = sorted((edits(name, k), k) for k in set(known))
+        found = [(n, k) for n, k in found if n <= (2 if min(len(name), len(k)) >= LONG_NAME else 1)]
+        if found:
+            expected[name] = (found[0][1], found[0][0], sum(n == found[0][0] for n, _ in found))
+    frames = [spark.createDataFrame([(n,) for n in names if n != ""], "name string") for names in (asked, known)]
+    assert {r.name: tuple(r)[1:] for r in closest_names(*frames).collect()} == expected
 
 
 def test_activation_model_beats_the_base_rate_on_held_out_members(spark):
