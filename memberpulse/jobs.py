@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from memberpulse.functions.academic import AcademicYear
 from memberpulse.operators.identity import email_owner_lookup as _email_owner_lookup
 from memberpulse.operators.identity import shared_member_emails as _shared_member_emails
-from memberpulse.plans import activity, bookings, engagement, kpis, likelihood, members, pipeline, reports
+from memberpulse.plans import activity, bookings, engagement, kpis, likelihood, members, pipeline, recommendations, reports
 from memberpulse.sources.tables import publish_table, read_input, read_table
 from memberpulse.sources.workspace import fresh_dir
 
@@ -442,3 +442,10 @@ def active_members_any_span(spark: SparkSession, source_dir: str) -> DataFrame:
     dim, facts = _dim_and_facts(spark, source_dir)
     publish_table(engagement.activity_sketches(dim, facts, AS_OF), warehouse.activity_sketches)
     return engagement.active_members_any_span(read_table(spark, warehouse.activity_sketches))
+
+
+def expert_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five further experts for every member who has used expert office hours."""
+    return recommendations.expert_recommendations(
+        refreshed_bookings(spark, source_dir), member_dim(spark, source_dir), AS_OF
+    )

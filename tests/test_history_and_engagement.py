@@ -205,3 +205,29 @@ def test_daily_and_sliding_counts_equal_counting_each_window(spark, tiny_dir):
         assert len(daily) == 167
         for row in daily:
             assert row.active_members == len(windows.get(row.activity_day - dt.timedelta(days=days - 1), ()))
+
+
+def test_recommendations_equal_scoring_every_expert(spark, tiny_dir):
+    owners = {r.email: r.owner_id for r in jobs.email_owner_lookup(spark, tiny_dir).collect() if r.email}
+    booked, current = defaultdict(set), set()
+    for r in jobs.refreshed_bookings(spark, tiny_dir).where("expert IS NOT NULL").collect():
+        member = owners.get((r.booker_email or "").strip(" ").lower())
+        if member:
+            booked[member].add(r.expert)
+            if r.academic_year == "2025-2026":
+                current.add(r.expert)
+    members_of = defaultdict(set)
+    for member, experts in booked.items():
+        for expert in experts:
+            members_of[expert].add(member)
+
+    def similarity(a, b):
+        return len(members_of[a] & members_of[b]) / len(members_of[a] | members_of[b])
+
+    expected = {}
+    for member, experts in booked.items():
+        scores = sorted((-max(similarity(c, e) for e in experts), c) for c in current - experts)
+        for place, (score, expert) in enumerate([s for s in scores if s[0] < 0][:5], 1):
+            expected[member, place] = (expert, pytest.approx(-score))
+    found = {(r.contact_id, r.place): (r.expert, r.score) for r in jobs.expert_recommendations(spark, tiny_dir).collect()}
+    assert found == expected and len(found) > 5
