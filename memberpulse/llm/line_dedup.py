@@ -3,98 +3,159 @@
 An exact set-similarity join over lines. A line's tokens are its word five-grams (in
 lower case, signs aside), ordered from rare to common. Two lines with a Jaccard
 similarity of 0.8 share a token within the first fifth of that order, so only those
-are compared; lengths and places in the order rule out most pairs before both token
-sets are compared in full. Rare tokens first means that a phrase which occurs
-everywhere hardly ever brings two lines together.
+are compared; lengths, places in the order and a 64-bit summary of each token set rule
+out most pairs before both sets are compared in full. Rare tokens first means that a
+phrase which occurs everywhere hardly ever brings two lines together.
 
 A line of fewer than five words has one token made of them all, so it repeats only lines
 of equal words. In scripts without spaces every character counts as a word. Lines without
-words, such as blank ones and rules, stay.
+words, such as blank ones and rules, stay. Texts of any length are read whole, some lines
+at a time; a single line is handled at once and takes about a hundred times its length in memory.
 Documents are ordered by id and lines by number; of two similar lines the later one goes.
+
+Tokens are formed in Arrow functions, the join is SQL: forming them by SQL functions alone
+took more time than all the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from memberpulse.llm.components import connected_components
+from memberpulse.llm.line_tokens import batches_of_lines, distinct, tokens_of
 from memberpulse.llm.stored import stored
 
 SIMILARITY = 0.8
 #: Token frequencies are counted in this many buckets, by the upper bits of a token's hash.
-BUCKET_BITS = 16
-
-_GRAM = "xxhash64(w, get(words, i + 1), get(words, i + 2), get(words, i + 3), get(words, i + 4))"
-_TOKENS = f"array_distinct(slice(transform(words, (w, i) -> {_GRAM}), 1, greatest(size(words) - 4, 1)))"
+BUCKET_BITS = 18
+#: Bits of a token's hash that stay below its rarity.
+_HASH_BITS = 57
 
-#: Characters of scripts that put no spaces between words, as ranges: Java looks up script names slowly.
-_UNSPACED = r"[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]"
-_BETWEEN = r"[^\\p{L}\\p{M}\\p{N}]+"
-_SPLIT = (
-    f"IF(line RLIKE '{_UNSPACED}', split(lower(line), '{_BETWEEN}|(?<={_UNSPACED})|(?={_UNSPACED})'), "
-    f"split(lower(line), '{_BETWEEN}'))"
-)
-_WORDS = f"explode(array(array_remove({_SPLIT}, ''))) AS words"
+_Batches = Iterator[pa.RecordBatch]
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, words, line_id) of every line with words.
-
-    ``line_id`` is a hash of all words: lines with equal words are one line. Words come
-    from a generator, since a plain expression could be moved into the functions that
-    look at neighbouring words, which would split the line again for every word.
-    """
-    return documents.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)").selectExpr(
-        "*", _WORDS
-    ).where("size(words) > 0").selectExpr("*", "xxhash64(words) AS line_id")
+def _summed(counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
 
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """The lines with their ``words`` as 64-bit hashes, each word hashed once for all its tokens."""
-    others = [c for c in lines.columns if c != "words"]
-    return lines.selectExpr(*others, "explode(array(transform(words, w -> xxhash64(w)))) AS words")
+def _count_tokens(batches: _Batches) -> _Batches:
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for _, _, lines in batches_of_lines(batch.column("text")):
+            buckets = tokens_of(lines).token >> np.uint64(64 - BUCKET_BITS)
+            counts += np.bincount(buckets.astype(np.int64), minlength=len(counts))
+    yield _summed(counts)
 
 
-def _rarity(lines: DataFrame) -> str:
-    """How often the tokens of each bucket occur in all lines, as a SQL array of fixed length."""
-    counted = lines.sparkSession.sql(
-        f"""
-        SELECT CAST(shiftrightunsigned(token, {64 - BUCKET_BITS}) AS INT) AS bucket,
-               CAST(least(count(*), 2147483647) AS INT) AS n
-        FROM (SELECT explode({_TOKENS}) AS token FROM {{lines}}) GROUP BY 1
-        """,
-        lines=_hashed(lines.select("words")),
-    )
-    counts = [0] * (1 << BUCKET_BITS)
-    for bucket, n in counted.collect():  # one row per bucket at most, whatever the input
-        counts[bucket] = n
-    return f"from_json('{counts}', 'array<int>')"
+def _add_counts(batches: _Batches) -> _Batches:
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for part in batch.column("counts"):
+            counts += np.frombuffer(part.as_buffer(), np.int64)
+    yield _summed(counts)
 
 
-def _prefixes(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line_id, n_tokens, rarest) of every line.
+def _rarity(documents: DataFrame) -> np.ndarray:
+    """How common the tokens of each bucket are in all texts, from 0 to 63.
 
-    A token is given as its bucket's frequency followed by the lower half of its hash, so
-    that the order of the numbers is the order of rarity.
+    Most buckets hold many rare tokens and are about equally full. A bucket counts as common by
+    how far it exceeds the middle one, measured in the spread that chance gives, so a token stands
+    out long before it outweighs all others in its bucket. The table has one size for any input.
     """
-    columns = ("doc_id", "line_no", "line_id", "words")
-    return lines.sparkSession.sql(
-        f"""
-        WITH ordered AS (
-          SELECT doc_id, line_no, line_id, sort_array(transform({_TOKENS}, t ->
-            shiftleft(CAST({_rarity(lines)}[CAST(shiftrightunsigned(t, {64 - BUCKET_BITS}) AS INT)] AS BIGINT), 32)
-            | (t & 4294967295L))) AS tokens
-          FROM {{lines}}
-        )
-        SELECT doc_id, line_no, line_id, size(tokens) AS n_tokens,
-               slice(tokens, 1, size(tokens) - CAST(ceil({SIMILARITY} * size(tokens)) AS INT) + 1) AS rarest
-        FROM ordered
+    parts = documents.select("text").mapInArrow(_count_tokens, "counts binary")
+    parts = parts.repartition(8).mapInArrow(_add_counts, "counts binary")
+    counts = sum(np.frombuffer(bytes(row.counts), np.int64) for row in parts.collect())
+    usual = np.median(counts)
+    excess = np.maximum(counts - usual, 0) / np.sqrt(usual + 1)
+    return np.minimum(4 * np.log2(1 + excess), 63).astype(np.uint8)
+
+
+def _by_rarity(token: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The tokens as numbers whose order is that of rarity."""
+    level = rarity[(token >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
+    return (level << np.uint64(_HASH_BITS)) | (token & np.uint64((1 << _HASH_BITS) - 1))
+
+
+def _prefix_finder(rarity: np.ndarray) -> Callable[[_Batches], _Batches]:
+    def found(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for row, line_no, lines in batches_of_lines(batch.column("text")):
+                n_words, line_id, line, token = tokens_of(lines)
+                line, token = distinct(line, _by_rarity(token, rarity))
+                filled = np.flatnonzero(n_words)
+                if not len(filled):
+                    continue
+                starts = np.searchsorted(line, filled)
+                n_tokens = np.diff(starts, append=len(line))
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), starts)
+                n_rarest = n_tokens - np.ceil(SIMILARITY * n_tokens - 1e-9).astype(np.int64) + 1
+                place = np.arange(len(line)) - np.repeat(starts, n_tokens)
+                rarest = token[place < np.repeat(n_rarest, n_tokens)]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch.column("doc_id").take(pa.array(row[filled])),
+                        "line_no": pa.array(line_no[filled], pa.int32()),
+                        "line_id": pa.array(line_id[filled].view(np.int64)),
+                        "n_tokens": pa.array(n_tokens, pa.int32()),
+                        "parity": pa.array(parity.view(np.int64)),
+                        "rarest": pa.ListArray.from_arrays(
+                            pa.array(np.concatenate([[0], np.cumsum(n_rarest)]), pa.int32()),
+                            pa.array(rarest.view(np.int64)),
+                        ),
+                    }
+                )
+
+    return found
+
+
+def _with_doc_id(documents: DataFrame, columns: str) -> StructType:
+    """A schema of the documents' own type of id, then ``columns``."""
+    return StructType([StructField("doc_id", documents.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
+
+
+def _prefixes(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line_id, n_tokens, parity, rarest) of every line with words.
+
+    ``line_id`` is a hash of all words: lines with equal words are one line. Each token of the
+    line flips one bit of ``parity``, so two lines differ in at least as many tokens as bits.
+    """
+    columns = "line_no int, line_id bigint, n_tokens int, parity bigint, rarest array<bigint>"
+    return documents.mapInArrow(_prefix_finder(_rarity(documents)), _with_doc_id(documents, columns))
+
+
+def _wanted_tokens(batches: _Batches) -> _Batches:
+    for batch in batches:
+        wanted = [set(places) for places in batch.column("wanted").to_pylist()]
+        for row, line_no, lines in batches_of_lines(batch.column("text")):
+            chosen = np.array([n in wanted[r] for r, n in zip(row.tolist(), line_no.tolist(), strict=True)])
+            if not chosen.any():
+                continue
+            n_words, line_id, line, token = tokens_of(lines.filter(pa.array(chosen)))
+            line, token = distinct(line, token)
+            edges = np.searchsorted(line, np.arange(len(n_words) + 1))
+            tokens = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(token.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"line_id": pa.array(line_id.view(np.int64)), "tokens": tokens})
+
+
+def _token_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """(line_id, tokens) of the lines at ``places`` (doc_id, line_no), with all their tokens."""
+    wanted = documents.sparkSession.sql(
+        """
+        SELECT d.text, w.wanted FROM {d} d
+        JOIN (SELECT doc_id, collect_set(line_no) AS wanted FROM {p} GROUP BY doc_id) w ON d.doc_id = w.doc_id
         """,
-        lines=_hashed(lines.select(*columns)),
+        d=documents,
+        p=places,
     )
+    sets = wanted.mapInArrow(_wanted_tokens, "line_id bigint, tokens array<bigint>")
+    return sets.groupBy("line_id").agg(F.any_value("tokens").alias("tokens"))
 
 
 def _shared_tokens(prefixes: DataFrame) -> DataFrame:
@@ -103,17 +164,17 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
         """
         WITH firsts AS (
           SELECT line_id, inline(array(first)) FROM (
-            SELECT line_id, min(struct(doc_id, line_no, n_tokens, rarest)) AS first FROM {p} GROUP BY line_id
+            SELECT line_id, min(struct(doc_id, line_no, n_tokens, parity, rarest)) AS first FROM {p} GROUP BY line_id
           )
         ),
-        tokens AS (SELECT line_id, doc_id, line_no, n_tokens, posexplode(rarest) AS (place, token) FROM firsts),
+        tokens AS (SELECT line_id, doc_id, line_no, n_tokens, parity, posexplode(rarest) AS (place, token) FROM firsts),
         met AS (
-          SELECT *, first_value(struct(line_id, n_tokens, place)) OVER earlier AS pivot, lead(line_id) OVER same AS next
+          SELECT *, first_value(struct(line_id, n_tokens, parity, place)) OVER earlier AS pivot, lead(line_id) OVER same AS next
           FROM tokens
           WINDOW same AS (PARTITION BY token ORDER BY doc_id, line_no),
                  earlier AS (PARTITION BY token ORDER BY doc_id, line_no ROWS UNBOUNDED PRECEDING)
         )
-        SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, place, token, pivot FROM met
+        SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, parity, place, token, pivot FROM met
         WHERE next IS NOT NULL OR pivot.line_id != line_id
         """,
         p=prefixes,
@@ -121,7 +182,7 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
 
 
 def _may_match(a: str, b: str) -> str:
-    """Length and positional filter for two lines that share a token at their ``place``."""
+    """Filter by length, place and parity for two lines that share a token at their ``place``."""
     needed = f"{SIMILARITY / (1 + SIMILARITY)!r} * ({a}.n_tokens + {b}.n_tokens) - 1e-6"
     overlap = (
         f"least({a}.place, {b}.place) + least({a}.n_tokens - {a}.place, {b}.n_tokens - {b}.place)"
@@ -129,6 +190,7 @@ def _may_match(a: str, b: str) -> str:
     return (
         f"least({a}.n_tokens, {b}.n_tokens) >= {SIMILARITY} * greatest({a}.n_tokens, {b}.n_tokens)"
         f" AND {overlap} >= {needed}"
+        f" AND bit_count({a}.parity ^ {b}.parity) <= {a}.n_tokens + {b}.n_tokens - 2 * ({needed})"
     )
 
 
@@ -165,17 +227,10 @@ class Matches(NamedTuple):
 def _matches(documents: DataFrame) -> Matches:
     """Finds at least one earlier match of every line that has one."""
     spark = documents.sparkSession
-    lines = _lines(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    prefixes = stored(_prefixes(lines), "line-prefixes")
+    documents = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    prefixes = stored(_prefixes(documents), "line-prefixes")
     shared = stored(_shared_tokens(prefixes), "shared-tokens")
-    involved = spark.sql(
-        "SELECT line_id, any_value(line) AS line FROM {l} LEFT SEMI JOIN {s} USING (line_id) GROUP BY line_id",
-        l=lines.select("line_id", "line"),
-        s=shared.select("line_id").distinct(),
-    )
-    token_sets = stored(
-        _hashed(involved.selectExpr("line_id", _WORDS)).selectExpr("line_id", f"{_TOKENS} AS tokens"), "token-sets"
-    )
+    token_sets = stored(_token_sets(documents, shared.selectExpr("at.doc_id", "at.line_no")), "token-sets")
     # Most repeats resemble the earliest line that has one of their tokens.
     by_pivot = spark.sql(
         f"""
