@@ -3,7 +3,7 @@
 An exact set-similarity join over lines. A line's tokens are its word five-grams (in
 lower case, signs aside), ordered from rare to common. Two lines with a Jaccard
 similarity of 0.8 share a token within the first fifth of that order, so only those
-are compared; lengths, places in the order and a 64-bit summary of each token set rule
+are compared; lengths, places in the order and a 128-bit summary of each token set rule
 out most pairs before both sets are compared in full. Rare tokens first means that a
 phrase which occurs everywhere hardly ever brings two lines together.
 
@@ -37,6 +37,8 @@ SIMILARITY = 0.8
 BUCKET_BITS = 18
 #: Bits of a token's hash that stay below its rarity.
 _HASH_BITS = 57
+#: Repeated lines that a task remembers, so as to hand on their tokens only once.
+_REMEMBERED = 1 << 16
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -85,6 +87,7 @@ def _by_rarity(token: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 def _prefix_finder(rarity: np.ndarray) -> Callable[[_Batches], _Batches]:
     def found(batches: _Batches) -> _Batches:
+        frequent = np.zeros(0, np.uint64)
         for batch in batches:
             for row, line_no, lines in batches_of_lines(batch.column("text")):
                 n_words, line_id, line, token = tokens_of(lines)
@@ -94,10 +97,17 @@ def _prefix_finder(rarity: np.ndarray) -> Callable[[_Batches], _Batches]:
                     continue
                 starts = np.searchsorted(line, filled)
                 n_tokens = np.diff(starts, append=len(line))
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), starts)
+                flipped = np.uint64(1) << (token & np.uint64(63))
+                in_second = token & np.uint64(64) > 0
+                parity = np.bitwise_xor.reduceat(np.where(in_second, 0, flipped), starts)
+                parity_2 = np.bitwise_xor.reduceat(np.where(in_second, flipped, 0), starts)
                 n_rarest = n_tokens - np.ceil(SIMILARITY * n_tokens - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(line)) - np.repeat(starts, n_tokens)
                 rarest = token[place < np.repeat(n_rarest, n_tokens)]
+                ids, first, n_equal = np.unique(line_id[filled], return_index=True, return_counts=True)
+                is_new = np.zeros(len(filled), bool)
+                is_new[first] = ~np.isin(ids, frequent)
+                frequent = np.union1d(frequent[:_REMEMBERED], ids[n_equal > 1])
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").take(pa.array(row[filled])),
@@ -105,6 +115,8 @@ def _prefix_finder(rarity: np.ndarray) -> Callable[[_Batches], _Batches]:
                         "line_id": pa.array(line_id[filled].view(np.int64)),
                         "n_tokens": pa.array(n_tokens, pa.int32()),
                         "parity": pa.array(parity.view(np.int64)),
+                        "parity_2": pa.array(parity_2.view(np.int64)),
+                        "is_new": pa.array(is_new),
                         "rarest": pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(n_rarest)]), pa.int32()),
                             pa.array(rarest.view(np.int64)),
@@ -121,41 +133,33 @@ def _with_doc_id(documents: DataFrame, columns: str) -> StructType:
 
 
 def _prefixes(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line_id, n_tokens, parity, rarest) of every line with words.
+    """(doc_id, line_no, line_id, n_tokens, parity, parity_2, is_new, rarest) of every line with words.
 
     ``line_id`` is a hash of all words: lines with equal words are one line. Each token of the
-    line flips one bit of ``parity``, so two lines differ in at least as many tokens as bits.
+    line flips one bit of ``parity`` or ``parity_2``, so two lines differ in at least as many tokens as bits.
+    ``is_new`` holds for one of the equal lines that a task meets, or a few of them.
     """
-    columns = "line_no int, line_id bigint, n_tokens int, parity bigint, rarest array<bigint>"
+    columns = "line_no int, line_id bigint, n_tokens int, parity bigint, parity_2 bigint, is_new boolean, rarest array<bigint>"
     return documents.mapInArrow(_prefix_finder(_rarity(documents)), _with_doc_id(documents, columns))
 
 
-def _wanted_tokens(batches: _Batches) -> _Batches:
-    for batch in batches:
-        wanted = [set(places) for places in batch.column("wanted").to_pylist()]
-        for row, line_no, lines in batches_of_lines(batch.column("text")):
-            chosen = np.array([n in wanted[r] for r, n in zip(row.tolist(), line_no.tolist(), strict=True)])
-            if not chosen.any():
-                continue
-            n_words, line_id, line, token = tokens_of(lines.filter(pa.array(chosen)))
-            line, token = distinct(line, token)
-            edges = np.searchsorted(line, np.arange(len(n_words) + 1))
-            tokens = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(token.view(np.int64)))
-            yield pa.RecordBatch.from_pydict({"line_id": pa.array(line_id.view(np.int64)), "tokens": tokens})
-
+def _with_company(prefixes: DataFrame) -> DataFrame:
+    """The lines that share one of their rarest tokens with a different line.
 
-def _token_sets(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """(line_id, tokens) of the lines at ``places`` (doc_id, line_no), with all their tokens."""
-    wanted = documents.sparkSession.sql(
+    Most lines don't, and nothing but ids and tokens is moved to find out.
+    """
+    met = prefixes.sparkSession.sql(
         """
-        SELECT d.text, w.wanted FROM {d} d
-        JOIN (SELECT doc_id, collect_set(line_no) AS wanted FROM {p} GROUP BY doc_id) w ON d.doc_id = w.doc_id
+        SELECT DISTINCT line_id FROM (
+          SELECT line_id, lag(line_id) OVER same AS before, lead(line_id) OVER same AS after
+          FROM (SELECT line_id, explode(rarest) AS token FROM {p} WHERE is_new)
+          WINDOW same AS (PARTITION BY token ORDER BY line_id)
+        ) WHERE line_id != before OR line_id != after
         """,
-        d=documents,
-        p=places,
+        p=prefixes,
     )
-    sets = wanted.mapInArrow(_wanted_tokens, "line_id bigint, tokens array<bigint>")
-    return sets.groupBy("line_id").agg(F.any_value("tokens").alias("tokens"))
+    # Equal lines lie side by side, and the outer ones of each run see the different line next to it.
+    return prefixes.join(stored(met, "lines-in-company"), "line_id", "left_semi")
 
 
 def _shared_tokens(prefixes: DataFrame) -> DataFrame:
@@ -164,17 +168,17 @@ def _shared_tokens(prefixes: DataFrame) -> DataFrame:
         """
         WITH firsts AS (
           SELECT line_id, inline(array(first)) FROM (
-            SELECT line_id, min(struct(doc_id, line_no, n_tokens, parity, rarest)) AS first FROM {p} GROUP BY line_id
+            SELECT line_id, min(struct(doc_id, line_no, n_tokens, parity, parity_2, rarest)) AS first FROM {p} GROUP BY line_id
           )
         ),
-        tokens AS (SELECT line_id, doc_id, line_no, n_tokens, parity, posexplode(rarest) AS (place, token) FROM firsts),
+        tokens AS (SELECT line_id, doc_id, line_no, n_tokens, parity, parity_2, posexplode(rarest) AS (place, token) FROM firsts),
         met AS (
-          SELECT *, first_value(struct(line_id, n_tokens, parity, place)) OVER earlier AS pivot, lead(line_id) OVER same AS next
+          SELECT *, first_value(struct(line_id, n_tokens, parity, parity_2, place)) OVER earlier AS pivot, lead(line_id) OVER same AS next
           FROM tokens
           WINDOW same AS (PARTITION BY token ORDER BY doc_id, line_no),
                  earlier AS (PARTITION BY token ORDER BY doc_id, line_no ROWS UNBOUNDED PRECEDING)
         )
-        SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, parity, place, token, pivot FROM met
+        SELECT line_id, struct(doc_id, line_no) AS at, n_tokens, parity, parity_2, place, token, pivot FROM met
         WHERE next IS NOT NULL OR pivot.line_id != line_id
         """,
         p=prefixes,
@@ -190,13 +194,45 @@ def _may_match(a: str, b: str) -> str:
     return (
         f"least({a}.n_tokens, {b}.n_tokens) >= {SIMILARITY} * greatest({a}.n_tokens, {b}.n_tokens)"
         f" AND {overlap} >= {needed}"
-        f" AND bit_count({a}.parity ^ {b}.parity) <= {a}.n_tokens + {b}.n_tokens - 2 * ({needed})"
+        f" AND bit_count({a}.parity ^ {b}.parity) + bit_count({a}.parity_2 ^ {b}.parity_2) <= {a}.n_tokens + {b}.n_tokens - 2 * ({needed})"
     )
 
 
-def _similar(pairs: DataFrame, token_sets: DataFrame) -> DataFrame:
-    """The pairs (line_id, earlier_id) whose full token sets are similar enough."""
-    return pairs.sparkSession.sql(
+def _wanted_tokens(batches: _Batches) -> _Batches:
+    for batch in batches:
+        wanted = [set(places) for places in batch.column("wanted").to_pylist()]
+        for row, line_no, lines in batches_of_lines(batch.column("text")):
+            chosen = np.array([n in wanted[r] for r, n in zip(row.tolist(), line_no.tolist(), strict=True)])
+            if not chosen.any():
+                continue
+            n_words, line_id, line, token = tokens_of(lines.filter(pa.array(chosen)))
+            line, token = distinct(line, token)
+            edges = np.searchsorted(line, np.arange(len(n_words) + 1))
+            tokens = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(token.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"line_id": pa.array(line_id.view(np.int64)), "tokens": tokens})
+
+
+def _similar(pairs: DataFrame, shared: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (line_id, earlier_id) whose full token sets are similar enough.
+
+    Token sets are formed anew, for the lines of ``pairs`` only. Their places are stored, so that
+    their size is known and texts stay where they are while it is small.
+    """
+    spark = pairs.sparkSession
+    pairs = stored(pairs, "line-pairs")
+    places = spark.sql(
+        """
+        SELECT at.doc_id, collect_set(at.line_no) AS wanted FROM {s}
+        LEFT SEMI JOIN (SELECT explode(array(line_id, earlier_id)) AS line_id FROM {p}) USING (line_id)
+        GROUP BY at.doc_id
+        """,
+        s=shared,
+        p=pairs,
+    )
+    texts = documents.join(stored(places, "line-places"), "doc_id").select("text", "wanted")
+    token_sets = texts.mapInArrow(_wanted_tokens, "line_id bigint, tokens array<bigint>")
+    token_sets = stored(token_sets.groupBy("line_id").agg(F.any_value("tokens").alias("tokens")), "token-sets")
+    return spark.sql(
         f"""
         WITH sets AS (
           SELECT p.line_id, p.earlier_id, x.tokens AS a, y.tokens AS b
@@ -211,15 +247,15 @@ def _similar(pairs: DataFrame, token_sets: DataFrame) -> DataFrame:
 
 
 class Matches(NamedTuple):
-    """Stored tables of one join: all ``lines``, their ``shared`` tokens, and what was found.
+    """Tables of one join: the ``documents``, all their ``lines``, the ``shared`` tokens, and what was found.
 
     ``by_pivot`` has the lines that resemble the earliest line with one of their tokens,
     ``near`` these and all others that are similar to an earlier line (line_id, earlier_id).
     """
 
+    documents: DataFrame
     lines: DataFrame
     shared: DataFrame
-    token_sets: DataFrame
     by_pivot: DataFrame
     near: DataFrame
 
@@ -229,8 +265,7 @@ def _matches(documents: DataFrame) -> Matches:
     spark = documents.sparkSession
     documents = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     prefixes = stored(_prefixes(documents), "line-prefixes")
-    shared = stored(_shared_tokens(prefixes), "shared-tokens")
-    token_sets = stored(_token_sets(documents, shared.selectExpr("at.doc_id", "at.line_no")), "token-sets")
+    shared = stored(_shared_tokens(_with_company(prefixes)), "shared-tokens")
     # Most repeats resemble the earliest line that has one of their tokens.
     by_pivot = spark.sql(
         f"""
@@ -239,7 +274,7 @@ def _matches(documents: DataFrame) -> Matches:
         """,
         s=shared,
     )
-    matched = stored(_similar(by_pivot, token_sets), "line-matches")
+    matched = stored(_similar(by_pivot, shared, documents), "line-matches")
     # The others are compared with every earlier line that shares a token.
     others = spark.sql(
         f"""
@@ -251,8 +286,8 @@ def _matches(documents: DataFrame) -> Matches:
         s=shared,
         m=matched,
     )
-    near = stored(matched.union(_similar(others, token_sets)), "near-lines")
-    return Matches(prefixes, shared, token_sets, matched, near)
+    near = stored(matched.union(_similar(others, shared, documents)), "near-lines")
+    return Matches(documents, prefixes, shared, matched, near)
 
 
 def _line_classes(found: Matches) -> DataFrame:
@@ -281,7 +316,7 @@ def _line_classes(found: Matches) -> DataFrame:
         c=classes,
         m=found.by_pivot,
     )
-    more = stored(_similar(apart, found.token_sets), "class-links")
+    more = stored(_similar(apart, found.shared, found.documents), "class-links")
     if more.isEmpty():
         return classes
     return connected_components(found.near.union(more).selectExpr("line_id AS a", "earlier_id AS b"))
