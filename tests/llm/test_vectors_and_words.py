@@ -83,6 +83,16 @@ def test_nearest_vectors_have_high_recall(spark):
     assert hits / (10 * len(found)) >= 0.9
 
 
+def test_no_near_vector_is_missed(spark):
+    vectors = np.random.default_rng(1).standard_normal((3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = _nearest(spark, vectors.tolist(), "vec_id % 20 = 0", 20)
+    for query, matches in found.items():
+        products = (vectors * vectors[query]).sum(axis=1)
+        products[query] = -np.inf
+        assert [i for i, _ in matches] == np.argsort(-products)[:20].tolist()
+
+
 def test_copies_tie_and_odd_vectors_take_no_part(spark):
     vectors = [[0.6, 0.8, 0.1]] * 6 + ODD_VECTORS + [[0.0, 0.0, 0.0], [-1.0, 0.0, 0.0], [1.0, 2.0]]
     found = _nearest(spark, vectors, k=4)
