@@ -2,13 +2,9 @@
 
 All KPIs count members of the population (``school_1`` starting with the
 home university's prefix, case ignored). Membership KPIs read only the
-dimension; activity KPIs semi-join the facts to the population, which keeps
-each fact at most once and lets AQE broadcast the population when it is
-small or split hot members when it is not.
-
-Activation aggregates qualifying facts per member *before* joining back to
-the members, so the join's output is one row per member and no
-``COUNT(DISTINCT)`` over a wide join needs an ``Expand``.
+dimension. Activity KPIs first combine the facts of each member, per month,
+day or whatever they count, and only then look who is in the population: a
+member with very many facts has few rows left by then.
 """
 
 from __future__ import annotations
@@ -27,7 +23,6 @@ from memberpulse.functions.academic import (
 from memberpulse.functions.cleaning import month_start, plus_days, week_start
 from memberpulse.operators.query import sql
 from memberpulse.operators.ranking import running_total
-from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans.members import current_member_filter, in_population
 
 # Days after joining within which an activity counts as activation.
@@ -103,18 +98,18 @@ def cumulative_members(dim: DataFrame, as_of) -> DataFrame:
     )
 
 
-def population_facts_sql(where: str = "true") -> str:
-    """Facts (``{facts}``) matching ``where`` whose member is in the population, no term condition.
+def population_activity_sql(columns: str, where: str = "true", value: str = "") -> str:
+    """Distinct (student_id, ``columns``) of the facts (``{facts}``) matching ``where``, population members only.
 
-    A semi-join against the population, salted so a member holding a large
-    share of all facts is spread over several tasks.
+    ``value`` adds aggregates over the facts of each. The population is never broadcast: the
+    size of the members' files says little of how many members they hold.
     """
-    population = replicated(f"SELECT contact_id FROM {{dim}} WHERE {in_population('school_1')}")
+    columns = f"student_id, {columns}" if columns else "student_id"
     return f"""
-        SELECT f.* FROM {{facts}} f
-        LEFT SEMI JOIN ({population}) p
-          ON f.student_id = p.contact_id AND {salt(('f.event_key',))} = p.salt
-        WHERE ({where})
+        SELECT /*+ MERGE(p) */ f.* FROM (
+          SELECT {columns} {value} FROM {{facts}} WHERE student_id IS NOT NULL AND ({where}) GROUP BY ALL
+        ) f LEFT SEMI JOIN (SELECT contact_id FROM {{dim}} WHERE {in_population('school_1')}) p
+          ON f.student_id = p.contact_id
     """
 
 
@@ -127,9 +122,9 @@ def monthly_active_members(facts: DataFrame, dim: DataFrame, as_of, start=DEFAUL
     return sql(
         dim.sparkSession,
         f"""
-        SELECT {month_start('event_at')} AS month, CAST(count(DISTINCT student_id) AS BIGINT) AS active_members
-        FROM ({population_facts_sql(_window(start, as_of))})
-        GROUP BY 1 ORDER BY 1
+        SELECT month, count(*) AS active_members
+        FROM ({population_activity_sql(f"{month_start('event_at')} AS month", _window(start, as_of))})
+        GROUP BY month ORDER BY month
         """,
         facts=facts,
         dim=dim,
@@ -143,10 +138,9 @@ def approx_monthly_active_members(
     return sql(
         dim.sparkSession,
         f"""
-        SELECT {month_start('event_at')} AS month,
-               CAST(approx_count_distinct(student_id, {float(rsd)}) AS DOUBLE) AS approx_active_members
-        FROM ({population_facts_sql(_window(start, as_of))})
-        GROUP BY 1 ORDER BY 1
+        SELECT month, CAST(approx_count_distinct(student_id, {float(rsd)}) AS DOUBLE) AS approx_active_members
+        FROM ({population_activity_sql(f"{month_start('event_at')} AS month", _window(start, as_of))})
+        GROUP BY month ORDER BY month
         """,
         facts=facts,
         dim=dim,
@@ -157,13 +151,13 @@ def monthly_active_members_by_source(
     facts: DataFrame, dim: DataFrame, as_of, start=DEFAULT_ACTIVITY_START
 ) -> DataFrame:
     """Monthly active population members per source; a member can count for several sources."""
+    columns = f"{month_start('event_at')} AS month, source_system"
     return sql(
         dim.sparkSession,
         f"""
-        SELECT {month_start('event_at')} AS month, source_system,
-               CAST(count(DISTINCT student_id) AS BIGINT) AS active_members
-        FROM ({population_facts_sql(_window(start, as_of))})
-        GROUP BY 1, 2
+        SELECT month, source_system, count(*) AS active_members
+        FROM ({population_activity_sql(columns, _window(start, as_of))})
+        GROUP BY month, source_system
         """,
         facts=facts,
         dim=dim,
@@ -175,9 +169,9 @@ def weekly_active_members(facts: DataFrame, dim: DataFrame, as_of, start=DEFAULT
     return sql(
         dim.sparkSession,
         f"""
-        SELECT {week_start('event_at')} AS week_start, CAST(count(DISTINCT student_id) AS BIGINT) AS active_members
-        FROM ({population_facts_sql(_window(start, as_of))})
-        GROUP BY 1
+        SELECT week_start, count(*) AS active_members
+        FROM ({population_activity_sql(f"{week_start('event_at')} AS week_start", _window(start, as_of))})
+        GROUP BY week_start
         """,
         facts=facts,
         dim=dim,
@@ -190,8 +184,8 @@ def trailing_active_members(facts: DataFrame, dim: DataFrame, as_of, days: int =
     return sql(
         dim.sparkSession,
         f"""
-        SELECT CAST(count(DISTINCT student_id) AS BIGINT) AS active_30d_members
-        FROM ({population_facts_sql(_window(moment - dt.timedelta(days=days), moment))})
+        SELECT count(*) AS active_30d_members
+        FROM ({population_activity_sql("", _window(moment - dt.timedelta(days=days), moment))})
         """,
         facts=facts,
         dim=dim,
@@ -217,10 +211,8 @@ def _active_around_sql(days: int, shift: int, condition: str = "event_at IS NOT
               )) FROM (
                 SELECT date_add(day, {shift}) AS day,
                        date_add(lag(day) OVER own, {shift}) AS before, date_add(lead(day) OVER own, {shift}) AS after
-                FROM (
-                  SELECT DISTINCT student_id, CAST(event_at AS DATE) AS day
-                  FROM ({population_facts_sql(condition)})
-                ) WINDOW own AS (PARTITION BY student_id ORDER BY day)
+                FROM ({population_activity_sql("CAST(event_at AS DATE) AS day", condition)})
+                WINDOW own AS (PARTITION BY student_id ORDER BY day)
               )
             ) WHERE day IS NOT NULL GROUP BY day
           )
@@ -268,12 +260,19 @@ def _activation_sql(as_of, days: int, current_only: bool) -> str:
           SELECT contact_id, join_date FROM {{dim}}
           WHERE {who} AND join_date IS NOT NULL AND join_date <= {matured}
         ),
+        active_days AS (
+          -- A window begins and ends at midnight, both included, so that moment stands apart.
+          SELECT student_id, CAST(event_at AS DATE) AS day,
+                 event_at = CAST(CAST(event_at AS DATE) AS TIMESTAMP_NTZ) AS at_midnight,
+                 count(event_key) AS events, min(event_at) AS first_event_at, max(event_at) AS last_event_at
+          FROM {{facts}} WHERE student_id IS NOT NULL AND event_at IS NOT NULL GROUP BY 1, 2, 3
+        ),
         per_member AS (
-          SELECT f.student_id, count(DISTINCT f.event_key) AS window_events,
-                 min(f.event_at) AS first_event_at, max(f.event_at) AS last_event_at
-          FROM {{facts}} f JOIN ({replicated('SELECT * FROM members')}) m
-            ON f.student_id = m.contact_id AND {salt(('f.event_key',))} = m.salt
-          WHERE f.event_at BETWEEN CAST(m.join_date AS TIMESTAMP_NTZ) AND {plus_days('m.join_date', days)}
+          SELECT /*+ MERGE(m) */ f.student_id, sum(f.events) AS window_events,
+                 min(f.first_event_at) AS first_event_at, max(f.last_event_at) AS last_event_at
+          FROM active_days f JOIN members m ON f.student_id = m.contact_id
+          WHERE f.first_event_at >= CAST(m.join_date AS TIMESTAMP_NTZ)
+            AND f.last_event_at <= {plus_days('m.join_date', days)}
           GROUP BY f.student_id
         )
         SELECT m.contact_id, m.join_date, {month_start('m.join_date')} AS cohort_month,
@@ -353,15 +352,14 @@ def most_active_members(facts: DataFrame, dim: DataFrame, as_of, top: int = 20)
         dim.sparkSession,
         f"""
         WITH leaders AS (
-          SELECT student_id, count(1) AS facts
-          FROM ({population_facts_sql(_window(year.start, as_of))})
-          GROUP BY student_id
+          SELECT student_id, facts
+          FROM ({population_activity_sql("", _window(year.start, as_of), ", count(*) AS facts")})
           ORDER BY facts DESC, student_id ASC
           LIMIT {int(top)}
         )
-        SELECT CAST(row_number() OVER (ORDER BY l.facts DESC, l.student_id ASC) AS INT) AS place,
-               l.student_id AS contact_id, d.full_name, CAST(l.facts AS BIGINT) AS facts
-        FROM leaders l LEFT JOIN {{dim}} d ON l.student_id = d.contact_id
+        SELECT /*+ BROADCAST(l) */ CAST(row_number() OVER (ORDER BY l.facts DESC, l.student_id ASC) AS INT) AS place,
+               l.student_id AS contact_id, d.full_name, l.facts
+        FROM leaders l JOIN {{dim}} d ON l.student_id = d.contact_id
         """,
         facts=facts,
         dim=dim,
