@@ -18,19 +18,21 @@ def descending(expr: str) -> str:
     return f"-({expr})"
 
 
-def first_row(order: Sequence[str], row: Sequence[tuple[str, str]]) -> str:
+def first_row(order: Sequence[str], row: Sequence[tuple[str, str]] = ()) -> str:
     """``min(...)`` of a struct sorting by ``order`` ascending, NULLs last, carrying ``row``.
 
     ``order`` holds ascending sort expressions (use :func:`descending` for
     the others); ``row`` holds ``(name, expression)`` pairs. Read the kept
-    values back as ``<alias>.row.<name>``.
+    values back as ``<alias>.row.<name>``, those of ``order`` as ``<alias>.v0``,
+    ``<alias>.v1`` and so on.
     """
     keys = []
     for i, expr in enumerate(order):
         # (is_null, value): false sorts before true, so NULLs go last.
         keys.append(f"'n{i}', ({expr}) IS NULL, 'v{i}', {expr}")
-    kept = ", ".join(f"'{name}', {expr}" for name, expr in row)
-    return f"min(named_struct({', '.join(keys)}, 'row', named_struct({kept})))"
+    if row:
+        keys.append(f"'row', named_struct({', '.join(f"'{name}', {expr}" for name, expr in row)})")
+    return f"min(named_struct({', '.join(keys)}))"
 
 
 def running_total(value: str, order: str) -> str:

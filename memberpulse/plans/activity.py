@@ -4,15 +4,14 @@ Three feeds -- scheduler bookings, expert bookings and event registrations --
 are conformed to one candidate schema, unioned, matched to members once and
 reduced to one fact per source key:
 
-    conform (narrow) -> UNION ALL -> email equi-join (shuffle on email, or a
-    broadcast when AQE sees a small owner table) -> best row per source key
-    (aggregate, combined map-side; shuffle on the key)
+    conform (narrow) -> UNION ALL -> email equi-join (shuffle on email) ->
+    best row per source key (aggregate, combined map-side; shuffle on the key)
 
 Deduplication happens after matching, so among the repeats of one source key
 the best-matched row wins. A key's fact is the minimum under (match rank,
-student_id, event_at, booked_at, booker_email_norm, booker_name), NULLs last;
-those columns cover every output column, so the choice never depends on input
-order or partitioning.
+student_id, event_at, booked_at, booker_email_norm, booker_name), NULLs last.
+Those columns and the key give every output column, so the choice never depends
+on input order or partitioning, and nothing else is moved.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from memberpulse.functions.cleaning import normalize_email
 from memberpulse.operators.identity import NO_MATCH_RANK, owners_sql
 from memberpulse.operators.query import sql
 from memberpulse.operators.ranking import first_row
-from memberpulse.operators.skew import replicated, salt
 from memberpulse.schemas import MEMBER_EVENTS
 
 FACT_COLUMNS = tuple(f.name for f in MEMBER_EVENTS.fields)
@@ -33,20 +31,15 @@ SCHEDULER = ("oncehub", "booking")
 EXPERT = ("airtable", "expert_booking")
 REGISTRATION = ("eventbrite", "event_registration")
 
-# Columns a candidate's join salt is computed from (never the join key alone).
-CANDIDATE_SALT_COLUMNS = ("c.key_a", "c.key_b", "c.booked_at", "c.event_at")
-
 # Order that picks a source key's fact among its candidates.
 CANDIDATE_ORDER = ("match_rank", "student_id", "event_at", "booked_at", "booker_email_norm", "booker_name")
 
 
-def _conformed_sql(source: tuple[str, str], table: str, key_a: str, key_b: str, record_id: str,
+def _conformed_sql(source: tuple[str, str], table: str, key_a: str, key_b: str,
                    name: str, email: str, booked: str, at: str, joins: str = "") -> str:
-    system, event_type = source
     return f"""
-        SELECT '{system}' AS source_system, {key_a} AS key_a, CAST({key_b} AS STRING) AS key_b,
-               concat('{system}_', {record_id}) AS event_key, {record_id} AS source_record_id,
-               '{event_type}' AS event_type, {name} AS booker_name,
+        SELECT '{source[0]}' AS source_system, {key_a} AS key_a, CAST({key_b} AS STRING) AS key_b,
+               {name} AS booker_name,
                {normalize_email(email)} AS booker_email_norm,
                {booked} AS booked_at, {at} AS event_at
         FROM {table} {joins}
@@ -55,54 +48,59 @@ def _conformed_sql(source: tuple[str, str], table: str, key_a: str, key_b: str,
 
 def scheduler_candidates_sql() -> str:
     """Scheduler bookings as fact candidates, keyed by booking ``id``."""
-    return _conformed_sql(SCHEDULER, "{bookings}", "id", "NULL", "id", "booker", "booker_email",
+    return _conformed_sql(SCHEDULER, "{bookings}", "id", "NULL", "booker", "booker_email",
                           "created_at", "starting_at")
 
 
 def expert_candidates_sql() -> str:
     """Stored expert bookings (all academic years) as fact candidates, keyed by ``unique_id``."""
-    return _conformed_sql(EXPERT, "{expert_bookings}", "unique_id", "NULL", "unique_id", "booker",
-                          "booker_email", "created_at", "starting_at")
+    return _conformed_sql(EXPERT, "{expert_bookings}", "unique_id", "NULL", "booker", "booker_email",
+                          "created_at", "starting_at")
 
 
 def registration_candidates_sql() -> str:
     """Registrations paired with every calendar listing of their event.
 
     An inner equi-join on the event id: registrations of unknown events drop
-    out. The calendar (one row per event, a few per rescheduled event) is
-    replicated per salt value so the showcase event's registrations spread
-    over several tasks; AQE broadcasts it when its measured size allows.
+    out. The calendar has one row per event, a few per rescheduled event.
     """
     return _conformed_sql(
-        REGISTRATION, "{attendees} a", "a.event_id", "a.attendee_id",
-        "concat(a.event_id, ':', a.attendee_id)", "concat(a.first, ' ', a.last)", "a.email",
-        "a.created_at", "c.starts_at",
-        joins=(
-            f"JOIN ({replicated('SELECT id, starts_at FROM {calendar}')}) c "
-            f"ON a.event_id = c.id AND {salt(('a.attendee_id', 'a.created_at'))} = c.salt"
-        ),
+        REGISTRATION, "{attendees} a", "a.event_id", "a.attendee_id", "concat(a.first, ' ', a.last)", "a.email",
+        "a.created_at", "c.starts_at", joins="JOIN {calendar} c ON a.event_id = c.id",
     )
 
 
-def _facts_sql(candidates: str, match_blank: bool = True) -> str:
-    payload = [(c, c) for c in ("match_rank", *FACT_COLUMNS)]
-    best = first_row(CANDIDATE_ORDER, payload)
-    cols = ", ".join(f"best.row.{c} AS {c}" for c in FACT_COLUMNS)
+def best_matched_sql(candidates: str, owners: str) -> str:
+    """SQL for one fact per source key: the best of its ``candidates`` once matched to ``owners``.
+
+    Owners are never broadcast: the size of the members' files says little of how many emails
+    they hold. Spark splits the shuffled join where many candidates carry one email.
+    """
+    record_id = f"IF(source_system = '{REGISTRATION[0]}', concat(key_a, ':', key_b), key_a)"
+    event_type = " ".join(f"WHEN '{system}' THEN '{kind}'" for system, kind in (SCHEDULER, EXPERT, REGISTRATION))
+    keys = {
+        "event_key": f"concat(source_system, '_', {record_id})",
+        "source_system": "source_system",
+        "source_record_id": record_id,
+        "event_type": f"CASE source_system {event_type} END",
+    }
+    picks = {c: f"best.v{i}" for i, c in enumerate(CANDIDATE_ORDER)} | keys
+    cols = ", ".join(f"{picks[c]} AS {c}" for c in FACT_COLUMNS)
     return f"""
-        WITH candidates AS ({candidates}),
-        owners AS ({replicated(owners_sql(match_blank=match_blank))}),
-        matched AS (
-          SELECT c.*, o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
-          FROM candidates c LEFT JOIN owners o
-            ON c.booker_email_norm = o.email AND {salt(CANDIDATE_SALT_COLUMNS)} = o.salt
-        )
         SELECT {cols} FROM (
-          SELECT source_system, key_a, key_b, {best} AS best
-          FROM matched GROUP BY source_system, key_a, key_b
+          SELECT source_system, key_a, key_b, {first_row(CANDIDATE_ORDER)} AS best
+          FROM (
+            SELECT /*+ MERGE(o) */ c.*, o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
+            FROM ({candidates}) c LEFT JOIN ({owners}) o ON c.booker_email_norm = o.email
+          ) GROUP BY source_system, key_a, key_b
         )
     """
 
 
+def _facts_sql(candidates: str, match_blank: bool = True) -> str:
+    return best_matched_sql(candidates, owners_sql(match_blank=match_blank))
+
+
 def scheduler_events(bookings: DataFrame, dim: DataFrame) -> DataFrame:
     """One matched fact per scheduler booking id."""
     return sql(dim.sparkSession, _facts_sql(scheduler_candidates_sql()), bookings=bookings, dim=dim)

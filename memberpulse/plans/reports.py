@@ -14,7 +14,6 @@ from memberpulse.functions.cleaning import hours_between, month_start, normalize
 from memberpulse.operators.identity import offers_sql
 from memberpulse.operators.query import sql
 from memberpulse.operators.similar_names import closest_names, name_key
-from memberpulse.operators.skew import replicated, salt
 from memberpulse.plans import activity
 from memberpulse.sources.tables import stage
 from memberpulse.sources.workspace import fresh_dir, shared_root
@@ -354,7 +353,7 @@ def name_based_member_matching(dim: DataFrame, facts: DataFrame) -> DataFrame:
     Names are compared ignoring case, extra spaces and word order, and may differ by a typing
     error or two. A name held by several members, or as close to another one, links nobody.
     ``similarity`` is the share of the longer name's letters that need no edit. Distinct names
-    are compared first; the facts then join on the booker's name, salted, as one can be hot.
+    are compared first; the facts then join on the booker's name.
     """
     spark = dim.sparkSession
     unmatched = sql(
@@ -384,7 +383,7 @@ def name_based_member_matching(dim: DataFrame, facts: DataFrame) -> DataFrame:
         f"""
         SELECT u.event_key, u.source_system, u.booker_name, u.booker_email_norm, u.event_at,
                l.contact_id AS matched_contact_id, CAST(l.similarity AS DOUBLE) AS similarity
-        FROM {{unmatched}} u JOIN ({replicated(links)}) l ON u.name = l.name AND {salt(('u.event_key',))} = l.salt
+        FROM {{unmatched}} u JOIN ({links}) l ON u.name = l.name
         """,
         unmatched=unmatched,
         members=members,

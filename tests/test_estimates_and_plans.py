@@ -194,3 +194,25 @@ def test_academic_year_bounds_reach_the_scan(spark, small_dir, capsys):
     jobs.clean_expert_bookings(spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(start_local_from_slot" in plan and "LessThan(start_local_from_slot" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activation_by_join_month_all",
+        "activation_likelihood_model",
+        "approx_monthly_active_members",
+        "daily_trailing_active_members",
+        "monthly_active_members",
+        "monthly_active_members_by_source",
+        "most_active_members",
+        "trailing_active_members",
+        "weekly_active_members",
+    ],
+)
+def test_members_and_their_emails_are_not_broadcast_to_match_facts(spark, small_dir, name, capsys):
+    getattr(jobs, name)(spark, small_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    matched = ("booker_email_norm#", "student_id#")
+    built_right = [line for line in joins if "BuildRight" in line and line.split("BroadcastHashJoin [")[1].startswith(matched)]
+    assert not built_right
