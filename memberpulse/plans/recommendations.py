@@ -20,7 +20,8 @@ def expert_recommendations(bookings: DataFrame, dim: DataFrame, as_of, top: int
     and who had bookings in the academic year of ``as_of`` are suggested; ties go by name.
 
     Repeated bookings are dropped before the first join, so what is paired is a member's list of
-    distinct experts, which the number of experts bounds.
+    distinct experts, which the number of experts bounds. Of each expert's similar ones, a member
+    who booked n needs only the first n + ``top``: at least ``top`` of them are new to the member.
     """
     year = AcademicYear.containing(as_of).label
     return sql(
@@ -42,13 +43,17 @@ def expert_recommendations(bookings: DataFrame, dim: DataFrame, as_of, top: int
           GROUP BY a.expert, b.expert
         ),
         similar AS (
-          SELECT t.expert, t.other, t.members / (e.members + o.members - t.members) AS similarity
-          FROM together t JOIN experts e ON t.expert = e.expert JOIN experts o ON t.other = o.expert
-          WHERE o.is_current
+          SELECT *, row_number() OVER (PARTITION BY expert ORDER BY similarity DESC, other) AS nearness FROM (
+            SELECT t.expert, t.other, t.members / (e.members + o.members - t.members) AS similarity
+            FROM together t JOIN experts e ON t.expert = e.expert JOIN experts o ON t.other = o.expert
+            WHERE o.is_current
+          )
         ),
         scored AS (
           SELECT contact_id, other AS expert, max(similarity) AS score
-          FROM booked JOIN similar USING (expert) GROUP BY contact_id, other
+          FROM (SELECT *, count(*) OVER (PARTITION BY contact_id) AS n FROM booked) b
+          JOIN similar s ON b.expert = s.expert AND s.nearness <= b.n + {int(top)}
+          GROUP BY contact_id, other
         )
         SELECT * FROM (
           SELECT contact_id, row_number() OVER (PARTITION BY contact_id ORDER BY score DESC, expert) AS place,
