@@ -216,3 +216,9 @@ def test_members_and_their_emails_are_not_broadcast_to_match_facts(spark, small_
     matched = ("booker_email_norm#", "student_id#")
     built_right = [line for line in joins if "BuildRight" in line and line.split("BroadcastHashJoin [")[1].startswith(matched)]
     assert not built_right
+
+
+def test_members_meet_only_as_many_similar_experts_as_they_can_need(spark, small_dir, capsys):
+    jobs.expert_recommendations(spark, small_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "nearness#" in line]
+    assert joins

@@ -73,3 +73,14 @@ def test_incremental_monthly_counts_equal_batch_after_resume(spark, small_dir):
     streamed = streaming.streamed_monthly_active_members(spark, f"{root}/counts", dim)
     facts = activity.scheduler_events(bookings, dim).unionByName(activity.registration_events(attendees, calendar, dim))
     assert multiset(streamed) == multiset(kpis.monthly_active_members(facts, dim, end, start))
+
+
+def test_owners_of_emails_are_worked_out_before_the_stream_starts(spark, small_dir):
+    feeds = [
+        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(small_dir)
+        for name, schema in (("scheduler_bookings", SCHEDULER_BOOKINGS), ("event_attendees", EVENT_ATTENDEES))
+    ]
+    dim = members.build_member_dim(read_input(spark, small_dir, "member_terms"))
+    updates = streaming.member_event_updates(*feeds, read_input(spark, small_dir, "calendar_events"), dim)
+    plan = updates._jdf.queryExecution().analyzed().toString()
+    assert "starts_at" in plan and "lab_term" not in plan
