@@ -222,3 +222,12 @@ def test_members_meet_only_as_many_similar_experts_as_they_can_need(spark, small
     jobs.expert_recommendations(spark, small_dir).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "nearness#" in line]
     assert joins
+
+
+def test_facts_without_names_and_booking_times_move_neither(spark, small_dir):
+    dim = jobs.member_dim(spark, small_dir)
+    whole = jobs.member_events(spark, small_dir, dim)
+    linked = jobs.member_events(spark, small_dir, dim, ("event_key", "student_id"))
+    plan = linked._jdf.queryExecution().optimizedPlan().toString()
+    assert "booker_name" not in plan and "booked_at" not in plan
+    assert sorted(linked.collect(), key=str) == sorted(whole.select("event_key", "student_id").collect(), key=str)
