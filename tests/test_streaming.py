@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -84,3 +85,33 @@ def test_owners_of_emails_are_worked_out_before_the_stream_starts(spark, small_d
     updates = streaming.member_event_updates(*feeds, read_input(spark, small_dir, "calendar_events"), dim)
     plan = updates._jdf.queryExecution().analyzed().toString()
     assert "starts_at" in plan and "lab_term" not in plan
+
+
+def test_a_batch_of_facts_is_worked_out_once_for_facts_and_counts(spark):
+    root = tempfile.mkdtemp(prefix="counts-")
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        evaluated.add(1)
+        return row
+
+    # Members and events made up for the test.
+    at = dt.datetime(2026, 1, 5)
+    rows = [(f"k{i}", "oncehub", f"{i}", "booking", None, None, at, at, f"m{i % 3}") for i in range(6)]
+    writer = streaming.monthly_counts_writer(f"{root}/facts", f"{root}/counts", "2025-09-01", "2026-06-30")
+    for batch_id in range(2):
+        batch = spark.sparkContext.parallelize(rows, 2).map(seen)
+        writer(spark.createDataFrame(batch, streaming.MEMBER_EVENTS), batch_id)
+    assert evaluated.value == 2 * len(rows)
+
+
+def test_stream_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="state-")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    attendees = spark.readStream.schema(EVENT_ATTENDEES).option("pathGlobFilter", "event_attendees.parquet")
+    updates = streaming.registration_pair_updates(attendees.parquet(small_dir))
+    query = streaming.start_update_stream(updates, f"{root}/pairs", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(key, None) is None
