@@ -131,7 +131,7 @@ def superseded_member_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     """Emails members used in earlier terms but no longer carry, and feed activity still using them."""
     dim = member_dim(spark, source_dir)
     return members.superseded_member_emails(
-        _table(spark, source_dir, "member_terms"), dim, member_events(spark, source_dir, dim)
+        _table(spark, source_dir, "member_terms"), dim, member_events(spark, source_dir, dim, ["booker_email_norm"])
     )
 
 

@@ -303,7 +303,8 @@ def superseded_member_emails(member_terms: DataFrame, dim: DataFrame, facts: Dat
     """Emails a member used in some readable term but no longer carries.
 
     ``held_now`` says whether any member still offers the address;
-    ``feed_facts`` counts facts whose normalised booker email equals it.
+    ``feed_facts`` counts facts whose normalised booker email equals it. Emails are never
+    broadcast: the size of the members' files says little of how many there are.
     """
     email_cols = ", ".join(col for col, _, _ in EMAIL_FIELDS)
     return sql(
@@ -320,7 +321,7 @@ def superseded_member_emails(member_terms: DataFrame, dim: DataFrame, facts: Dat
           SELECT booker_email_norm AS email, count(1) AS n FROM {{facts}}
           WHERE booker_email_norm IS NOT NULL GROUP BY booker_email_norm
         )
-        SELECT p.contact_id, p.email, h.email IS NOT NULL AS held_now,
+        SELECT /*+ MERGE(c, h, u) */ p.contact_id, p.email, h.email IS NOT NULL AS held_now,
                CAST(coalesce(u.n, 0) AS BIGINT) AS feed_facts
         FROM past p
         LEFT ANTI JOIN current c ON p.contact_id = c.contact_id AND p.email = c.email

@@ -108,6 +108,11 @@ def test_plans_have_no_nested_loops_products_or_python(spark, small_dir, name, c
         assert forbidden not in plan, f"{name} plans a {forbidden}"
 
 
+def test_member_emails_are_never_planned_as_broadcasts(spark, small_dir, capsys):
+    jobs.superseded_member_emails(spark, small_dir).explain()
+    assert "BroadcastHashJoin [email" not in capsys.readouterr().out
+
+
 def test_scans_read_only_needed_columns(spark, small_dir, capsys):
     jobs.total_members(spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out
