@@ -41,7 +41,11 @@ def refreshed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def member_events(
-    spark: SparkSession, source_dir: str, dim: DataFrame | None = None, columns: Sequence[str] = activity.FACT_COLUMNS
+    spark: SparkSession,
+    source_dir: str,
+    dim: DataFrame | None = None,
+    columns: Sequence[str] = activity.FACT_COLUMNS,
+    unmatched_only: bool = False,
 ) -> DataFrame:
     """The unified fact table built from the inputs at ``AS_OF`` (lazy, not published)."""
     return activity.build_member_events(
@@ -51,6 +55,7 @@ def member_events(
         _table(spark, source_dir, "calendar_events"),
         dim if dim is not None else member_dim(spark, source_dir),
         columns=columns,
+        unmatched_only=unmatched_only,
     )
 
 
@@ -372,7 +377,8 @@ def event_registration_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def unmatched_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unmatched facts per source and email, to guide fixes in membership records."""
-    return reports.unmatched_feed_emails(member_events(spark, source_dir))
+    columns = ("source_system", "student_id", "event_at", "booker_email_norm")
+    return reports.unmatched_feed_emails(member_events(spark, source_dir, columns=columns, unmatched_only=True))
 
 
 def bookings_after_start(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -418,7 +424,8 @@ def approx_top_feed_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def name_based_member_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unmatched facts linked to the single member carrying the booker's name."""
-    dim, facts = _dim_and_facts(spark, source_dir, activity.FACT_COLUMNS)
+    dim = member_dim(spark, source_dir)
+    facts = member_events(spark, source_dir, dim, unmatched_only=True)
     return reports.name_based_member_matching(dim, facts)
 
 

@@ -75,12 +75,17 @@ def registration_candidates_sql() -> str:
     )
 
 
-def best_matched_sql(candidates: str, owners: str, columns: Sequence[str] = FACT_COLUMNS) -> str:
+def best_matched_sql(
+    candidates: str, owners: str, columns: Sequence[str] = FACT_COLUMNS, unmatched_only: bool = False
+) -> str:
     """SQL for one fact per source key: the best of its ``candidates`` once matched to ``owners``.
 
     Only the fact ``columns`` named are built. Candidates are then compared up to the last of
     these: what follows in the order can't change them, so it isn't moved either.
 
+    ``unmatched_only`` keeps the facts without a member. One matched candidate rules a key out,
+    so matched candidates are then moved without their names, emails and times.
+
     Owners are never broadcast: the size of the members' files says little of how many emails
     they hold. Spark splits the shuffled join where many candidates carry one email.
     """
@@ -95,19 +100,26 @@ def best_matched_sql(candidates: str, owners: str, columns: Sequence[str] = FACT
     order = CANDIDATE_ORDER[: max([i for i, c in enumerate(CANDIDATE_ORDER) if c in columns], default=0) + 1]
     picks = {c: f"best.v{i}" for i, c in enumerate(order)} | keys
     cols = ", ".join(f"{picks[c]} AS {c}" for c in columns)
+    carried = ", ".join(
+        f"IF(o.owner_id IS NULL, c.{c}, NULL) AS {c}" if unmatched_only else f"c.{c}" for c in CANDIDATE_ORDER[2:]
+    )
+    kept = f"WHERE best.v0 = {NO_MATCH_RANK}" if unmatched_only else ""
     return f"""
         SELECT {cols} FROM (
           SELECT source_system, key_a, key_b, {first_row(order)} AS best
           FROM (
-            SELECT /*+ MERGE(o) */ c.*, o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
+            SELECT /*+ MERGE(o) */ c.source_system, c.key_a, c.key_b, {carried},
+                   o.owner_id AS student_id, coalesce(o.owner_rank, {NO_MATCH_RANK}) AS match_rank
             FROM ({candidates}) c LEFT JOIN ({owners}) o ON c.booker_email_norm = o.email
           ) GROUP BY source_system, key_a, key_b
-        )
+        ) {kept}
     """
 
 
-def _facts_sql(candidates: str, match_blank: bool = True, columns: Sequence[str] = FACT_COLUMNS) -> str:
-    return best_matched_sql(candidates, owners_sql(match_blank=match_blank), columns)
+def _facts_sql(
+    candidates: str, match_blank: bool = True, columns: Sequence[str] = FACT_COLUMNS, unmatched_only: bool = False
+) -> str:
+    return best_matched_sql(candidates, owners_sql(match_blank=match_blank), columns, unmatched_only)
 
 
 def scheduler_events(bookings: DataFrame, dim: DataFrame) -> DataFrame:
@@ -136,17 +148,19 @@ def build_member_events(
     dim: DataFrame,
     match_blank: bool = True,
     columns: Sequence[str] = FACT_COLUMNS,
+    unmatched_only: bool = False,
 ) -> DataFrame:
     """The unified fact table: all feeds, UNION ALL, one email join and one key reduction.
 
-    Name the ``columns`` a job needs to move no others.
+    Name the ``columns`` a job needs to move no others, and ask for ``unmatched_only`` where
+    it reads only facts without a member.
     """
     candidates = "\nUNION ALL\n".join(
         [scheduler_candidates_sql(), expert_candidates_sql(), registration_candidates_sql()]
     )
     return sql(
         dim.sparkSession,
-        _facts_sql(candidates, match_blank, columns),
+        _facts_sql(candidates, match_blank, columns, unmatched_only),
         bookings=bookings,
         expert_bookings=expert_bookings,
         attendees=attendees,

@@ -313,3 +313,17 @@ def test_event_ids_may_hold_the_key_separator(spark):
     facts = spark.createDataFrame([("E:1:a", "M")], "source_record_id string, student_id string")
     (row,) = reports.event_registration_counts(calendar, attendees, facts).collect()
     assert (row.event_id, row.registrations, row.matched_members) == ("E:1", 1, 1)
+
+
+def test_unmatched_facts_alone_equal_those_among_all(spark):
+    dim = table(spark, MEMBER_DIM, [dict(contact_id="m1", preferred_email_norm="a@x.example")])
+    # Repeats of one booking, made up: a match in any of them makes it a member's.
+    rows = [("b1", "a@x.example", "Ann"), ("b1", "z@x.example", "Zoe"), ("b2", "y@x.example", "Yan"),
+            ("b2", "w@x.example", "Wim"), ("b3", None, None), ("b4", "a@x.example", None)]
+    feed = [dict(id=i, booker_email=e, booker=n, created_at=ts("2026-01-01 00:00:00")) for i, e, n in rows]
+    feeds = [table(spark, INPUT_SCHEMAS["scheduler_bookings"], feed)] + [
+        table(spark, INPUT_SCHEMAS[name], []) for name in ("expert_bookings", "event_attendees", "calendar_events")
+    ]
+    want = activity.build_member_events(*feeds, dim).where("student_id IS NULL").collect()
+    assert sorted(activity.build_member_events(*feeds, dim, unmatched_only=True).collect()) == sorted(want)
+    assert {(r.source_record_id, r.booker_name) for r in want} == {("b2", "Wim"), ("b3", None)}
