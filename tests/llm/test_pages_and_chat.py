@@ -119,3 +119,17 @@ def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     alone = np.concatenate([model.logits([text]) for text in texts])
     assert np.allclose(model.logits(texts), alone, atol=1e-12)
     assert np.allclose(model.logits(texts[::-1]), alone[::-1], atol=1e-12)
+
+
+def test_classifier_learns_from_every_labelled_row(spark):
+    # Made-up insults, each in too few texts for a part of the rows to teach it.
+    rows = [(i, f"w{i % 7} w{i % 11} " + (f"insult{i % 40}" if i % 2 else f"w{i % 13}"), None, i % 2) for i in range(2400)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.fit(labelled, part_rows=400)
+    score = toxicity.scorer(labelled, model)
+    found = labelled.select("toxic", score("text").alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in found]) > 0.99
+    started = toxicity._started(labelled.select("toxic", toxicity.word_buckets("text").alias("words")))
+    word = toxicity.WordBuckets().of("insult1")[0]
+    alone = toxicity.train([np.array([word], np.int32)] * 2, np.array([0.0, 1.0]), epochs=0)
+    assert started.embedding[word, 0] > alone.embedding[word, 0]
